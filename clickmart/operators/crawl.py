@@ -210,16 +210,24 @@ def crawl_product(fetched: DataFrame, storefronts: tuple[str, ...] = config.STOR
     """One record per requested product with a valid response: the first valid
     one by round, storefront priority and attempt. The product id is the one
     requested, not the one the page names."""
-    valid = classify_responses(fetched).where(F.col("outcome") == "valid")
+    return choose_records(classify_responses(fetched), storefronts)
+
+
+def choose_records(classified: DataFrame, storefronts: tuple[str, ...] = config.STOREFRONTS) -> DataFrame:
+    """Per product, the record of its first valid classified response."""
+    # The choice is a conditional minimum rather than a filter, so that the
+    # optimizer has no predicate to push into (and copy through) the parse.
     record_cols = ["name", "product_type", "sku", "price", "min_price", "max_price", "qty",
                    "collection_id", "collection", "category", "category_name", "store_code", "gender"]
-    first = F.min(
-        F.struct(F.col("round"), _storefront_priority(storefronts).alias("priority"), F.col("attempt"),
-                 *[F.col(c) for c in record_cols])
+    candidate = F.struct(
+        F.col("round"), _storefront_priority(storefronts).alias("priority"), F.col("attempt"),
+        *[F.col(c) for c in record_cols]
     )
+    first = F.min(F.when(F.col("outcome") == "valid", candidate))
     return (
-        valid.groupBy("product_id")
+        classified.groupBy("product_id")
         .agg(first.alias("f"))
+        .where(F.col("f").isNotNull())
         .select("product_id", *[F.col(f"f.{c}").alias(c) for c in record_cols])
     )
 
@@ -227,7 +235,12 @@ def crawl_product(fetched: DataFrame, storefronts: tuple[str, ...] = config.STOR
 def first_valid_round(fetched: DataFrame, max_rounds: int = config.MAX_CRAWL_ROUNDS) -> DataFrame:
     """(product_id, first_valid) for every requested product; null when no
     round up to max_rounds had a valid response."""
-    classified = classify_responses(fetched).select("product_id", "round", "outcome")
+    return first_valid_round_of(classify_responses(fetched), max_rounds)
+
+
+def first_valid_round_of(classified: DataFrame, max_rounds: int = config.MAX_CRAWL_ROUNDS) -> DataFrame:
+    """first_valid_round over already classified responses."""
+    classified = classified.select("product_id", "round", "outcome")
     in_rounds = (F.col("round") >= 1) & (F.col("round") <= max_rounds) & (F.col("outcome") == "valid")
     return classified.groupBy("product_id").agg(
         F.min(F.when(in_rounds, F.col("round"))).alias("first_valid")
@@ -244,7 +257,11 @@ def crawl_retry_rounds(fetched: DataFrame, max_rounds: int = config.MAX_CRAWL_RO
     one aggregate per product and one conditional count per round; a round
     runs while it has products to attempt.
     """
-    first = first_valid_round(fetched, max_rounds)
+    return rounds_of(first_valid_round(fetched, max_rounds), max_rounds)
+
+
+def rounds_of(first: DataFrame, max_rounds: int = config.MAX_CRAWL_ROUNDS) -> DataFrame:
+    """Round counts from (product_id, first_valid)."""
     fv = F.col("first_valid")
     aggs = []
     for r in range(1, max_rounds + 1):

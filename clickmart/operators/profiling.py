@@ -8,7 +8,7 @@ HyperLogLog++ sketches, which merge map-side and never shuffle raw values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,14 +76,29 @@ def event_distinct(events: DataFrame) -> DataFrame:
     )
 
 
+def _long_values(events: DataFrame, names: list[str]) -> DataFrame:
+    """(column_name, value as text) for every row and scalar column.
+
+    Text is an exact stand-in for distinct counting: distinct values of one
+    column stay distinct as text.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("string").alias("value")) for n in names]
+    )
+    return events.select(F.inline(pairs))
+
+
 def event_distinct_approx(events: DataFrame, rsd: float = config.APPROX_RSD) -> DataFrame:
-    """Estimated distinct non-null values per scalar column (HyperLogLog++)."""
+    """Estimated distinct non-null values per scalar column (HyperLogLog++).
+
+    Columns are turned into (column, value) rows and sketched per column, so
+    a single small sketch per column and task crosses the network.
+    """
     names = _scalar_columns(events)
-    wide = events.agg(
-        *[F.approx_count_distinct(F.col(f"`{n}`"), rsd).alias(f"d{i}") for i, n in enumerate(names)]
-    )
-    return _rows(wide, names, [("distinct_estimate", "d")]).select(
-        "column_name", F.col("distinct_estimate").cast("double")
+    return (
+        _long_values(events, names)
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
     )
 
 
@@ -147,8 +162,6 @@ def top_ips_by_events(events: DataFrame, n: int = 20) -> DataFrame:
         .orderBy(F.col("events").desc(), F.col("ip").asc())
         .limit(n)
     )
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("events").desc(), F.col("ip").asc())
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"),
@@ -164,9 +177,10 @@ def load_audit_counts(docs: DataFrame, events: DataFrame) -> DataFrame:
     from clickmart.operators import conform
 
     summary = conform.event_file_lines(docs)
+    line = F.struct("file_name", "line_no")
     dump = summary.agg(
-        F.count(F.lit(1)).alias("dump_lines"),
-        F.count_if(F.col("is_object")).alias("dump_objects"),
+        F.count_distinct(line).alias("dump_lines"),
+        F.count_distinct(F.when(F.col("is_object"), line)).alias("dump_objects"),
     )
     ev = events.agg(
         F.count(F.lit(1)).alias("event_rows"),

@@ -244,16 +244,23 @@ def crawl_product(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_retry_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Replays the rounds, accumulating each round's records after the earlier
-    ones and writing the ids still pending after the last round."""
+    ones and writing the ids still pending after the last round.
+
+    Responses are classified once and written; every later step reads that
+    narrow table instead of re-parsing pages.
+    """
     out = new_run_dir(spark, "crawl_retry_rounds")
-    pages = tables.fetched_pages(spark, root)
-    first = crawl.first_valid_round(pages)
-    records = crawl.crawl_product(pages).join(first, "product_id")
+    crawl.classify_responses(tables.fetched_pages(spark, root)).write.mode("overwrite").parquet(
+        f"{out}/_responses"
+    )
+    responses = spark.read.parquet(f"{out}/_responses")
+    first = crawl.first_valid_round_of(responses)
+    records = crawl.choose_records(responses).join(first, "product_id")
     records.write.mode("overwrite").partitionBy("first_valid").parquet(f"{out}/records")
     first.where(F.col("first_valid").isNull()).select("product_id").write.mode("overwrite").parquet(
         f"{out}/pending"
     )
-    return crawl.crawl_retry_rounds(pages)
+    return crawl.rounds_of(first)
 
 
 def crawl_pending_products(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +350,8 @@ def event_doc_violations(spark: SparkSession, root: str) -> DataFrame:
 def load_events_validated(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the events table with the fitting lines and quarantines the rest."""
     out = new_run_dir(spark, "load_events")
-    loaded, rejected, counts = conform.load_events_validated(tables.event_docs(spark, root))
+    conform.classify_for_load(tables.event_docs(spark, root)).write.mode("overwrite").parquet(f"{out}/_classified")
+    loaded, rejected, counts = conform.split_load(spark.read.parquet(f"{out}/_classified"))
     loaded.write.mode("overwrite").parquet(f"{out}/events_raw")
     rejected.write.mode("overwrite").partitionBy("file_name").json(f"{out}/quarantine")
     counts.write.mode("overwrite").parquet(f"{out}/counts")

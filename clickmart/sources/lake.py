@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from clickmart.functions import dates
 
 
-def write_events_by_type_day(events: DataFrame, out: str) -> DataFrame:
+def write_events_by_type_day(events: DataFrame, out: str, files_per_partition: int = 4) -> DataFrame:
     """Writes events once per _id, partitioned by collection and UTC day.
 
-    Rows go to their partition's files through a shuffle on the partition
-    columns, so each task writes few files; the write replaces earlier output,
-    so a rerun on the same input writes the same rows. Returns the written
-    table read back.
+    One shuffle does both jobs: rows are spread on (collection, day, a hash
+    of _id into files_per_partition slots), so copies of an event meet in one
+    task and are dropped there, and a busy day of one type is written by
+    several tasks instead of one. The write replaces earlier output, so a
+    rerun on the same input writes the same rows. Returns the written table
+    read back.
     """
-    deduped = events.dropDuplicates(["_id"]).withColumn(
-        "event_date", dates.utc_date(F.col("time_stamp"))
+    slot = F.pmod(F.xxhash64(F.col("_id")), F.lit(files_per_partition))
+    dated = events.withColumn("event_date", dates.utc_date(F.col("time_stamp"))).withColumn("_slot", slot)
+    deduped = (
+        dated.repartition("collection", "event_date", "_slot")
+        .dropDuplicates(["collection", "event_date", "_slot", "_id"])
+        .drop("_slot")
     )
     (
-        deduped.repartition("collection", "event_date")
-        .write.mode("overwrite")
+        deduped.write.mode("overwrite")
         .partitionBy("collection", "event_date")
         .parquet(out)
     )
