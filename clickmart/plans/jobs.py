@@ -376,3 +376,35 @@ def convert_handoff_csv(spark: SparkSession, root: str) -> DataFrame:
     for r in spark.read.parquet(f"{out}/refused").collect():
         log.warning("refused %s: %d short rows", r.file_name, r.short_rows)
     return written
+
+
+# Streams ---------------------------------------------------------------------
+
+def stream_route_notices(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.streaming import jobs as streams
+
+    return streams.stream_route_notices(spark, root, new_run_dir(spark, "stream_route_notices"))
+
+
+def ingest_files_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.streaming import jobs as streams
+
+    return streams.ingest_files_on_arrival(spark, root, new_run_dir(spark, "ingest_files_on_arrival"))
+
+
+def stream_event_counts_by_type_day(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.streaming import jobs as streams
+
+    return streams.stream_event_counts_by_type_day(spark, root, new_run_dir(spark, "stream_event_counts"))
+
+
+def stream_checkout_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.streaming import jobs as streams
+
+    return streams.stream_checkout_revenue_by_day(spark, root, new_run_dir(spark, "stream_checkout_revenue"))
+
+
+def stream_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.streaming import jobs as streams
+
+    return streams.stream_fact_incremental(spark, root, new_run_dir(spark, "stream_fact_incremental"))
