@@ -408,3 +408,9 @@ def stream_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.streaming import jobs as streams
 
     return streams.stream_fact_incremental(spark, root, new_run_dir(spark, "stream_fact_incremental"))
+
+
+def refresh_from_raw_docs(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.plans import refresh
+
+    return refresh.refresh_from_raw_docs(spark, root, new_run_dir(spark, "refresh_from_raw_docs"))
