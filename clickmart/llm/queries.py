@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import contamination, fingerprints, packing, pseudonyms, sharding
+from clickmart.llm import (
+    contamination,
+    fingerprints,
+    lines,
+    packing,
+    pseudonyms,
+    quality,
+    sharding,
+    vectors,
+)
 
 SHARD_BYTES = 16 << 20
 PSEUDONYM_SECRET = "training-corpus"
@@ -15,6 +24,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labelled ones."""
+    return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, at most 16 MB of text each."""
     return sharding.assign_shards(_table(spark, folder, "documents"), SHARD_BYTES)
@@ -43,3 +57,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms."""
     return pseudonyms.pseudonymize(_table(spark, folder, "documents"), PSEUDONYM_SECRET)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line of the corpus."""
+    return lines.repeated_lines(_table(spark, folder, "documents"))
