@@ -107,5 +107,4 @@ def near_duplicates(
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` with the smallest key of their near-duplicate group, all columns kept."""
     groups = near_duplicates(docs, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi")
+    return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti")

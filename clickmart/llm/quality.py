@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import held_out, stored
+from clickmart.llm.common import held_out, stored, summed
 
 FEATURES = 256
 RIDGE = 1e-3
 BINS = 2000
-PARTS = 16
 
 _CLASS = np.full(256, 6)  # control and other ASCII symbols
 for _i, _chars in enumerate((b" \t\r\x0b\x0c", b"\n", bytes(range(97, 123)), bytes(range(65, 91)), b"0123456789", b".,;:'\"-!?()")):
@@ -110,7 +109,7 @@ def document_statistics(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """The sum of `part(stats, label)` over all rows: per task, then per group of tasks."""
+    """The sum of `part(stats, label)` over all rows, added up per task first."""
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -121,18 +120,7 @@ def _summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
 
-    def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for one in batch.column(0).to_pylist():
-                got = np.frombuffer(one)
-                total = got.copy() if total is None else total + got
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
-
-    sums = rows.select("stats", "label").mapInArrow(first, "total binary").repartition(PARTS).mapInArrow(second, "total binary")
-    found = [np.frombuffer(r.total) for r in sums.collect()]
-    return np.sum(found, axis=0) if found else None
+    return summed(rows.select("stats", "label").mapInArrow(first, "total binary"))
 
 
 def fit(labelled: DataFrame, seed: int = 11) -> Model | None:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clickmart.llm import (
     contamination,
     fingerprints,
+    language,
     lines,
     packing,
+    pages,
     pseudonyms,
     quality,
     sharding,
@@ -24,6 +26,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    texts = pages.extract_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
@@ -67,3 +75,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a document that repeats an earlier line of the corpus."""
     return lines.repeated_lines(_table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-likelihood under a language model of the corpus."""
+    return language.log_likelihood(_table(spark, folder, "documents"))
