@@ -25,14 +25,27 @@ WORD = re.compile(r"\w+")
 WINDOW = 13
 SHARE = 0.75
 SHORTEST = 5
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 26
+KNOWN_WORDS = 500_000
+
+
+class _Hashes(dict):
+    """64-bit hashes by word, kept for the words seen first."""
+
+    def __missing__(self, word: str) -> int:
+        found = xxhash.xxh64_intdigest(word)
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
+
+_hashes = _Hashes()
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word, ignoring case and punctuation; no hash is 0."""
-    h = xxhash.xxh64_intdigest
     words = WORD.findall((text or "").lower())
-    return np.fromiter((h(w) for w in words), dtype=np.uint64, count=len(words)) | np.uint64(1)
+    return np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words)) | np.uint64(1)
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -152,6 +165,7 @@ def overlaps(
     return (
         hits.join(known, "seed")
         .select(F.col("id").alias(key), item_key, "at", equal.alias("equal"), size.alias("size"))
+        .where(F.size(F.filter("equal", lambda e: e == 1)) >= F.ceil(F.col("size") * SHARE))
         .withColumn("best", best)
         .where(F.col("best.n") >= F.ceil(F.col("size") * SHARE))
         .groupBy(key, item_key)
