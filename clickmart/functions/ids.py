@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def integer_text_or_null(c: Column) -> Column:
@@ -39,4 +39,4 @@ def number_text_to_id(c: Column, what: str) -> Column:
 
 def digits_only_to_long(c: Column) -> Column:
     """Text of ASCII digits alone as a long, else null."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))

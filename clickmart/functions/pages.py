@@ -23,8 +23,9 @@ _STRICT = {"allowSingleQuotes": "false"}
 _LOOSE = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
 
 # A double-quoted string, a single-quoted string, a run of unquoted text, or a
-# stray quote; together they always cover the whole text.
-_TOKEN = r"""("(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[^"']+|["'])"""
+# stray quote; together they always cover the whole text. Possessive repeats keep
+# long strings from exhausting the stack.
+_TOKEN = r"""("(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|[^"']+|["'])"""
 
 
 def extract_object(html: Column) -> Column:
@@ -100,7 +101,7 @@ def to_int(v: Column, k: Column) -> Column:
     return (
         F.when(k == "number", F.floor(F.abs(v.cast("double"))) * F.signum(v.cast("double")))
         .when(k == "boolean", F.when(v.cast("boolean"), F.lit(1)).otherwise(F.lit(0)))
-        .when(k == "string", F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("long")))
+        .when(k == "string", F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("long")))
     ).cast("long")
 
 

@@ -162,7 +162,7 @@ def classify_responses(fetched: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("http_error"))
-        .when(F.col("obj") == "", F.lit("no_object"))
+        .when(F.coalesce(F.col("obj"), F.lit("")) == "", F.lit("no_object"))
         .when(~F.col("parsed"), F.lit("unparsable"))
         .when(~(F.col("named") & numbers_ok), F.lit("rejected"))
         .otherwise(F.lit("valid"))

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import config
+from clickmart.sources.lake import read_if_present
+
+COMMIT_LOG = "version string, path string, committed_at timestamp_ntz"
 
 
 def high_water_mark(target: DataFrame, column: str = "local_time", default: _dt.datetime = config.EPOCH_MARK) -> F.Column:
@@ -56,15 +59,10 @@ class VersionedTable:
         return f"{self.root}/_current"
 
     def current_path(self) -> str | None:
-        try:
-            row = (
-                self.spark.read.parquet(self._log_path())
-                .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-                .select("path")
-                .first()
-            )
-        except Exception:
+        log = read_if_present(self.spark, self._log_path(), COMMIT_LOG)
+        if log is None:
             return None
+        row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path").first()
         return row.path if row else None
 
     def read(self) -> DataFrame | None:
@@ -78,7 +76,7 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(path)
         pointer = self.spark.createDataFrame(
             [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            "version string, path string, committed_at timestamp_ntz",
+            COMMIT_LOG,
         )
         pointer.coalesce(1).write.mode("append").parquet(self._log_path())
         return self.spark.read.parquet(path)
@@ -86,11 +84,11 @@ class VersionedTable:
 
 def incremental_run(table: VersionedTable, candidates: DataFrame, key: str = "SK_Fact_Sales") -> DataFrame:
     """One incremental run: candidates after the current mark merged into the
-    current version and committed as a new one. The first run takes every
-    candidate with a local time after the default mark."""
+    current version and committed as a new one. The first run has no mark and
+    takes every candidate, those without a local time included."""
     current = table.read()
     if current is None:
-        current = candidates.limit(0)
+        return table.commit(candidates)
     delta = new_since_mark(candidates, current)
     return table.commit(merge_upsert(current, delta, key))
 

@@ -373,8 +373,7 @@ def convert_handoff_csv(spark: SparkSession, root: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/rows")
     handoff.write_jsonl_per_file(written, f"{out}/jsonl")
     refused.write.mode("overwrite").parquet(f"{out}/refused")
-    for r in spark.read.parquet(f"{out}/refused").collect():
-        log.warning("refused %s: %d short rows", r.file_name, r.short_rows)
+    log.warning("refused %d files for short rows, listed in %s/refused", spark.read.parquet(f"{out}/refused").count(), out)
     return written
 
 

@@ -2,38 +2,46 @@
 
 Each body is split into records and cells with regular expressions that
 follow the CSV quoting rules (double quotes, doubled quotes inside, commas and
-line breaks inside quoted cells), all inside the JVM. Records are exploded to
-rows first, so files of any length are processed record by record.
+line breaks inside quoted cells), all inside the JVM. A file's header, record
+numbers and short rows are all found within its own row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^,"\r\n]*+'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
 RECORD = f"{_CELL}(?:,{_CELL})*+"
-CELL = f"(?:^|,)({_QUOTED}|{_PLAIN})"
+# Every cell follows a comma; one is put before the record's first.
+CELL = f",({_QUOTED}|{_PLAIN})"
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """(file_name, record_no, cells) for every non-blank record; record 0 is
-    the header. A leading byte-order mark is dropped."""
-    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    records = files.select(
-        "file_name", F.posexplode(F.regexp_extract_all(body, F.lit(RECORD), 0)).alias("pos", "record")
-    ).where(F.col("record") != "")
-    raw_cells = F.regexp_extract_all(F.col("record"), F.lit(CELL), 1)
-    unquoted = F.transform(
-        raw_cells,
+def _cells(record: Column) -> Column:
+    """A record's cells, quotes removed."""
+    return F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), 1),
         lambda c: F.when(
             c.startswith('"'), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(c),
     )
-    numbered = F.row_number().over(Window.partitionBy("file_name").orderBy("pos")) - 1
-    return records.select("file_name", numbered.alias("record_no"), unquoted.alias("cells"))
+
+
+def csv_files(files: DataFrame) -> DataFrame:
+    """(file_name, header, data, short_rows) per file: the header's cells, the
+    cells of each other non-blank record, and how many of those have fewer
+    cells than the header. A leading byte-order mark is dropped."""
+    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
+    records = F.array_remove(F.regexp_extract_all(body, F.lit(RECORD), 0), "")
+    cells = files.select("file_name", F.transform(records, _cells).alias("cells")).where(F.size("cells") > 0)
+    split = cells.select(
+        "file_name",
+        F.element_at("cells", 1).alias("header"),
+        F.slice("cells", F.lit(2), F.size("cells")).alias("data"),
+    )
+    return split.withColumn("short_rows", F.size(F.filter("data", lambda c: F.size(c) < F.size("header"))))
 
 
 def convert_handoff_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,29 +51,27 @@ def convert_handoff_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     text; extra cells dropped) for every file whose data rows all have at least
     as many cells as the header. refused: file_name and the number of short rows.
     """
-    recs = csv_records(files)
-    header = recs.where(F.col("record_no") == 0).select("file_name", F.col("cells").alias("header"))
-    data = recs.where(F.col("record_no") > 0).join(header, "file_name")
-    short = data.where(F.size("cells") < F.size("header")).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("short_rows")
-    )
-    accepted = data.join(short.select("file_name"), "file_name", "left_anti")
-    rows = accepted.select(
-        "file_name",
-        F.col("record_no").cast("long").alias("row_no"),
-        F.map_from_arrays(F.col("header"), F.slice(F.col("cells"), 1, F.size("header"))).alias("record"),
+    parsed = csv_files(files)
+    rows = (
+        parsed.where(F.col("short_rows") == 0)
+        .select("file_name", "header", F.posexplode("data").alias("pos", "cells"))
+        .select(
+            "file_name",
+            (F.col("pos") + 1).cast("long").alias("row_no"),
+            F.map_from_arrays("header", F.slice("cells", F.lit(1), F.size("header"))).alias("record"),
+        )
     )
-    return rows, short
+    return rows, parsed.where(F.col("short_rows") > 0).select("file_name", "short_rows")
 
 
 def write_jsonl_per_file(rows: DataFrame, out: str) -> None:
     """Writes one JSON-lines output per accepted input file, in a folder named
-    after it, records in row order."""
+    after it: one object per record, keyed by the header, in row order. A long
+    file is split over several parts."""
     (
-        rows.repartition("file_name")
+        rows.repartitionByRange("file_name", "row_no")
         .sortWithinPartitions("file_name", "row_no")
-        .select("file_name", F.col("record"))
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .json(out)
+        .select("file_name", F.to_json("record").alias("value"))
+        .write.partitionBy("file_name")
+        .text(out)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,3 +73,16 @@ def write_jsonl_shards(df: DataFrame, out: str, rows_per_file: int = 1_000_000)
         .option("ignoreNullFields", False)
         .json(out)
     )
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None if there is no such path.
+
+    Any other failure to read is raised, so a passing fault never looks like a
+    table that does not exist yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -22,7 +22,7 @@ def check_fx_seed(fx: DataFrame) -> DataFrame:
     problems = F.array_compact(
         F.array(
             F.when(same_code > 1, F.lit("duplicate_code")),
-            F.when(~F.coalesce(F.col("currency_code").rlike("^[A-Z]{3}$"), F.lit(False)), F.lit("not_iso")),
+            F.when(~F.coalesce(F.col("currency_code").rlike(r"^[A-Z]{3}\z"), F.lit(False)), F.lit("not_iso")),
             F.when(F.col("rate_to_usd").isNull() | (F.col("rate_to_usd") <= 0), F.lit("not_positive")),
         )
     )
