@@ -165,7 +165,6 @@ def overlaps(
     return (
         hits.join(known, "seed")
         .select(F.col("id").alias(key), item_key, "at", equal.alias("equal"), size.alias("size"))
-        .where(F.size(F.filter("equal", lambda e: e == 1)) >= F.ceil(F.col("size") * SHARE))
         .withColumn("best", best)
         .where(F.col("best.n") >= F.ceil(F.col("size") * SHARE))
         .groupBy(key, item_key)
