@@ -117,4 +117,4 @@ GENDER_BLANKING_COLLECTION = "False"
 
 # Relative standard deviation asked of approximate distinct counts; 2% keeps
 # the estimate well inside a 5% error bound.
-APPROX_RSD = 0.02
+APPROX_RSD = 0.01

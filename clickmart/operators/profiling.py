@@ -70,10 +70,10 @@ def _scalar_columns(events: DataFrame) -> list[str]:
 def event_distinct(events: DataFrame) -> DataFrame:
     """Exact distinct non-null values per scalar column."""
     names = _scalar_columns(events)
-    wide = events.agg(*[F.count_distinct(F.col(f"`{n}`")).alias(f"d{i}") for i, n in enumerate(names)])
-    return _rows(wide, names, [("distinct_values", "d")]).select(
-        "column_name", F.col("distinct_values").cast("long")
-    )
+    # A null value for each column keeps columns of an empty table in the result.
+    every = F.array(*[F.struct(F.lit(n), F.lit(None).cast("string")) for n in names])
+    values = _long_values(events, names).union(events.sparkSession.range(1).select(F.inline(every)))
+    return values.distinct().groupBy("column_name").agg(F.count("value").alias("distinct_values"))
 
 
 def _long_values(events: DataFrame, names: list[str]) -> DataFrame:
@@ -189,12 +189,9 @@ def load_audit_counts(docs: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if(F.col("collection") == config.CHECKOUT).alias("checkout_rows"),
         F.count_distinct("ip").alias("distinct_ips"),
     )
-    metrics = ["dump_lines", "dump_objects", "event_rows", "event_ids", "product_event_rows", "checkout_rows", "distinct_ips"]
-    both = dump.select(
-        "dump_lines",
-        "dump_objects",
-        *[ev.select(m).scalar().alias(m) for m in metrics[2:]],
-    )
-    return both.select(
-        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value")) for m in metrics]))
-    )
+
+    def rows(found: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value")) for m in found.columns]
+        return found.select(F.inline(F.array(*pairs)))
+
+    return rows(dump).union(rows(ev))

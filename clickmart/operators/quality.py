@@ -18,25 +18,19 @@ def key_test_rows(model: str, df: DataFrame, column: str) -> DataFrame:
     not_null failures: rows whose key is null. unique failures: distinct
     non-null values seen more than once.
     """
-    c = F.col(column)
-    nulls = df.agg(F.count_if(c.isNull()).alias("failures"))
-    dups = (
-        df.where(c.isNotNull())
-        .groupBy(c)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("failures"))
+    seen = df.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    found = seen.agg(
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("not_null"),
+        F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("unique"),
+    )
+    tests = F.array(*[F.struct(F.lit(t).alias("test"), F.col(t).alias("failures")) for t in ("not_null", "unique")])
+    return found.select(F.inline(tests)).select(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        "test",
+        "failures",
+        (F.col("failures") == 0).alias("passed"),
     )
-
-    def shape(frame: DataFrame, test: str) -> DataFrame:
-        return frame.select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.lit(test).alias("test"),
-            F.col("failures").cast("long").alias("failures"),
-            (F.col("failures") == 0).alias("passed"),
-        )
-
-    return shape(nulls, "not_null").unionByName(shape(dups, "unique"))
 
 
 def key_tests(models: list[tuple[str, DataFrame, str]]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import config
-from clickmart.operators import conform, crawl, geo, incremental, marts, profiling, quality, reports, routing, staging
+from clickmart.operators import conform, crawl, geo, incremental, marts, profiling, quality, reports, routing, staging, visitors
 from clickmart.plans.warehouse import KEY_TESTS, MART_MODELS, STAGING_MODELS, Warehouse, write_and_test
 from clickmart.session import new_run_dir
 from clickmart.sources import handoff, lake, seeds, tables
@@ -92,7 +92,9 @@ def incremental_skip_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_key_tests(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).key_tests()
+    wh = _wh(spark, root)
+    wh.publish(new_run_dir(spark, "warehouse_key_tests"))
+    return wh.key_tests()
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +114,7 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
+    wh.publish(new_run_dir(spark, "fact_orphan_keys"))
     return quality.orphan_keys(
         wh.fact_sales_order,
         [
@@ -213,24 +216,75 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.crawl_coverage(wh.events, wh.product_ids_to_crawl, wh.crawl_product)
 
 
+# Visitors ------------------------------------------------------------------
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.visitor_sessions(tables.shop_events(spark, root))
+
+
+def recommendation_performance(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.recommendation_performance(tables.shop_events(spark, root))
+
+
+def report_hourly_local_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.hourly_local_traffic(tables.shop_events(spark, root))
+
+
+def campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return visitors.campaign_revenue(wh.events, wh.stg_sales_order)
+
+
 # Enrichment ----------------------------------------------------------------
 
+def _publish_work_list(wh: Warehouse, out: str) -> DataFrame:
+    """Overwrites the crawl work list under `out`."""
+    path = f"{out}/product_ids_csv"
+    lake.write_headed_csv(wh.product_ids_to_crawl.select("product_id", "url"), path)
+    return lake.read_headed_csv(wh.spark, path)
+
+
+def _publish_ip_locations(wh: Warehouse, out: str, run: str = "run") -> DataFrame:
+    """Overwrites the location hand-off under `out` and appends its rows to the
+    ip_locations table there; each run keeps its own copy of the rows."""
+    wh.ip_locations.select("ip", "country", "region", "city").write.parquet(f"{out}/{run}")
+    written = wh.spark.read.parquet(f"{out}/{run}")
+    lake.write_headed_csv(written, f"{out}/ip_locations_csv")
+    written.write.mode("append").parquet(f"{out}/ip_locations_table")
+    return written
+
+
 def product_ids_to_crawl(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "product_ids_to_crawl")
-    lake.write_headed_csv(_wh(spark, root).product_ids_to_crawl.select("product_id", "url"), out)
-    return lake.read_headed_csv(spark, out)
+    return _publish_work_list(_wh(spark, root), new_run_dir(spark, "product_ids_to_crawl"))
 
 
 def ip_locations(spark: SparkSession, root: str) -> DataFrame:
     """Geolocates the event IPs, writes the CSV hand-off and appends the rows
     to the ip_locations table."""
-    out = new_run_dir(spark, "ip_locations")
-    located = _wh(spark, root).ip_locations.select("ip", "country", "region", "city")
-    located.write.mode("overwrite").parquet(f"{out}/run")
-    written = spark.read.parquet(f"{out}/run")
-    lake.write_headed_csv(written, f"{out}/csv")
-    written.write.mode("append").parquet(f"{out}/ip_locations_table")
-    return written
+    return _publish_ip_locations(_wh(spark, root), new_run_dir(spark, "ip_locations"))
+
+
+def rerun_extraction_outputs(
+    spark: SparkSession, root: str, split_epoch: int = config.INCREMENTAL_SPLIT_EPOCH
+) -> DataFrame:
+    """Runs the work list and location jobs for the events before `split_epoch`,
+    then for all, over the same outputs; returns each output's rows after each run."""
+    out = new_run_dir(spark, "extraction_outputs")
+    events = tables.shop_events(spark, root)
+    for run, seen in ((1, events.where(F.col("time_stamp") < split_epoch)), (2, events)):
+        wh = Warehouse(spark, root, events_override=seen)
+        found = {
+            "product_ids_csv": _publish_work_list(wh, out),
+            "ip_locations_table": _publish_ip_locations(wh, out, f"run_{run}"),
+        }
+        found["ip_locations_csv"] = lake.read_headed_csv(spark, f"{out}/ip_locations_csv")
+        found["ip_locations_table"] = spark.read.parquet(f"{out}/ip_locations_table")
+        for name, rows in found.items():
+            # Counted now: the next run replaces these files.
+            rows.agg(F.lit(run).alias("run"), F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows")).write.mode(
+                "append"
+            ).parquet(f"{out}/_counts")
+    return spark.read.parquet(f"{out}/_counts")
 
 
 def crawl_product(spark: SparkSession, root: str) -> DataFrame:
