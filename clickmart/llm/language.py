@@ -29,9 +29,7 @@ SHAPE = Shape(groups=32, size=32, singles=64)
 # A word is frequent from one in this many tokens on, so there are at most as many such words.
 FREQUENT = 1_000_000
 FLUSH = 300_000
-# The network learns from this share of the training documents, and from more of a
-# small corpus, until it has this many tokens.
-SHARE = 0.02
+# The network reads a small corpus up to four times, until it has seen this many tokens.
 LEAST_TOKENS = 1_200_000
 REPLICA_TOKENS = 1_000_000
 ROUNDS = 2
@@ -147,14 +145,13 @@ def vocabulary(counts: DataFrame, total: int) -> Vocabulary:
     )
 
 
-def learn(docs: DataFrame, text: str, known: Vocabulary, total: int) -> Network:
-    """A network trained on a sample of whole documents that grows with the corpus.
+def learn(docs: DataFrame, text: str, known: Vocabulary) -> Network:
+    """A network trained on all documents.
 
     Replicas learn from documents of their own, all from the same weights, and
-    are averaged after each round."""
+    are averaged after each round. Each document belongs to one round."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(known)
-    share = min(1.0, max(SHARE, LEAST_TOKENS / total))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, symbols = Places(shared.value), shared.value.symbols.astype(np.int16)
@@ -162,9 +159,8 @@ def learn(docs: DataFrame, text: str, known: Vocabulary, total: int) -> Network:
             texts = [symbols[places.of(tokens(t.as_py()))].tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["symbols"])
 
-    part = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = stored(docs.where(part).select(text).mapInArrow(encode, "symbols binary"), "language")
-    size = (sample.agg(F.sum(F.length("symbols"))).first()[0] or 0) // 2
+    encoded = stored(docs.select(text).mapInArrow(encode, "symbols binary"), "language")
+    size = (encoded.agg(F.sum(F.length("symbols"))).first()[0] or 0) // 2
     network = Network.start(SHAPE, known.start)
     if not size:
         return network
@@ -181,7 +177,7 @@ def learn(docs: DataFrame, text: str, known: Vocabulary, total: int) -> Network:
                 found = np.append(mine.flat.astype(np.float64), 1.0) * weight
                 yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], names=["total"])
 
-        half = sample.where(F.pmod(F.xxhash64("symbols"), F.lit(ROUNDS)) == step)
+        half = encoded.where(F.pmod(F.xxhash64("symbols"), F.lit(ROUNDS)) == step)
         found = summed(half.repartition(replicas).mapInArrow(train, "total binary"))
         if found is not None:
             network = Network(SHAPE, found[:-1] / found[-1])
@@ -203,7 +199,7 @@ def log_likelihood(docs: DataFrame, key: str = "doc_id", text: str = "text", fol
     counts = stored(word_counts(learned, text), "language")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     known = vocabulary(counts, total)
-    network = learn(learned, text, known, max(total, 1))
+    network = learn(learned, text, known)
     shared = spark.sparkContext.broadcast((known, network.flat))
     kind = docs.schema[key].dataType.simpleString()
 
