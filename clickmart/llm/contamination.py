@@ -19,12 +19,22 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.common import stored
 
-# Positions that count (1) and that are ignored (0).
-MASKS = ("11101001011", "1101100010101", "101100110011")
 WORD = re.compile(r"\w+")
 WINDOW = 13
 SHARE = 0.75
-SHORTEST = 5
+# Positions that count (1) and that are ignored (0), by the words in a passage. However
+# the quarter of its words that may differ is spread, one of the masks fits between them.
+MASKS = {
+    5: ("11101", "10111", "11011", "1111"),
+    6: ("110011", "1111"),
+    7: ("11011",),
+    8: ("101101", "11011", "11000011"),
+    9: ("111101", "1100111", "110010011", "101111"),
+    10: ("11001101", "101010011", "1101011"),
+    11: ("1100111", "110101001"),
+    12: ("111011", "1100000111", "1101011", "10010001011"),
+    13: ("111011", "1100001011", "1101001000001"),
+}
 FILTER_BITS = 1 << 26
 KNOWN_WORDS = 500_000
 
@@ -61,15 +71,18 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
-def _around(words: np.ndarray, at: np.ndarray, reach: int) -> list[np.ndarray]:
-    """For each position, the words from WINDOW-1 before it to `reach` after it; 0 outside the text."""
-    padded = np.concatenate([np.zeros(WINDOW, np.uint64), words, np.zeros(reach, np.uint64)])
-    return [padded[p + 1 : p + WINDOW + reach].view(np.int64) for p in at]
+def _around(words: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """For each position, the words of all windows that hold it; 0 outside the text."""
+    padded = np.concatenate([np.zeros(WINDOW, np.uint64), words, np.zeros(WINDOW, np.uint64)])
+    return [padded[p + 1 : p + 2 * WINDOW].view(np.int64) for p in at]
 
 
-def _seeds(df: DataFrame, key: str, text: str, masks: tuple[str, ...], wanted: np.ndarray | None) -> DataFrame:
-    """(seed, key, at, around, n_words) for every seed that `wanted` may hold (None: all)."""
-    reach = WINDOW + max(len(m) for m in MASKS)
+def _seeds(
+    df: DataFrame, key: str, text: str, masks: tuple[str, ...] = (), wanted: np.ndarray | None = None
+) -> DataFrame:
+    """(seed, key, at, around, n_words) for every seed that `wanted` may hold (None: all).
+
+    Without `masks`, each text has those of its own length."""
     kind = df.schema[key].dataType.simpleString()
     shared = df.sparkSession.sparkContext.broadcast(wanted)
 
@@ -79,17 +92,17 @@ def _seeds(df: DataFrame, key: str, text: str, masks: tuple[str, ...], wanted: n
             seeds, ids, places, near, sizes = [], [], [], [], []
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = word_hashes(body.as_py())
-                for mask in masks:
+                for mask in masks or MASKS.get(min(len(words), WINDOW), ()):
                     hashes = seed_hashes(words, mask)
-                    if bits is None:  # short items count as a whole
-                        at = np.arange(len(hashes)) if mask in MASKS or len(words) == len(mask) else hashes[:0].astype(int)
+                    if bits is None:
+                        at = np.arange(len(hashes))
                     else:
                         slot = hashes & np.uint64(FILTER_BITS - 1)
                         at = np.flatnonzero(bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                     seeds += hashes[at].view(np.int64).tolist()
                     ids += [doc] * len(at)
                     places += at.tolist()
-                    near += _around(words, at, reach)
+                    near += _around(words, at)
                     sizes += [len(words)] * len(at)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -141,23 +154,20 @@ def overlaps(
     occurs. Other columns of both tables are not read.
     """
     items = stored(benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("body")), "benchmark")
-    widest = max(len(m) for m in MASKS)
-    # Items shorter than a mask are looked up whole; there are fewer such lengths than words in a mask.
-    whole = tuple("1" * n for n in range(SHORTEST, widest))
     known = stored(
-        _seeds(items, "item", "body", MASKS + whole, None)
-        .where(F.col("n_words") >= SHORTEST)
+        _seeds(items, "item", "body")
         .select("seed", F.col("id").alias(item_key), F.col("at").alias("item_at"), F.col("around").alias("item_around"), F.col("n_words").alias("item_words"))
         .dropDuplicates(["seed", "item_around"]),
         "benchmark",
     )
-    lengths = {r[0] for r in known.where(F.col("item_words") < widest).select("item_words").distinct().collect()}
-    masks = MASKS + tuple(m for m in whole if len(m) in lengths)
+    size = F.least(F.col("item_words"), F.lit(WINDOW)).cast("int")
+    lengths = {WINDOW} | {r[0] for r in known.select(size).distinct().collect()}
+    masks = tuple(dict.fromkeys(m for n in sorted(lengths) for m in MASKS[n]))
     hits = _seeds(docs, key, text, masks, _seed_filter(known))
+    # A window must lie inside both texts: one place outside outweighs all equal words.
     equal = F.zip_with(
-        "around", "item_around", lambda a, b: F.when((a == b) & (a != 0), 1).otherwise(0)
+        "around", "item_around", lambda a, b: F.when((a == 0) | (b == 0), -WINDOW).when(a == b, 1).otherwise(0)
     )
-    size = F.least(F.col("item_words"), F.lit(WINDOW)).cast("int")
     best = F.expr(
         "array_max(transform(sequence(1, size(equal) - size + 1),"
         " i -> struct(aggregate(slice(equal, i, size), 0, (s, x) -> s + x) as n, -i as i)))"
