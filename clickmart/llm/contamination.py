@@ -154,14 +154,15 @@ def overlaps(
     occurs. Other columns of both tables are not read.
     """
     items = stored(benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("body")), "benchmark")
-    known = stored(
+    held = stored(
         _seeds(items, "item", "body")
-        .select("seed", F.col("id").alias(item_key), F.col("at").alias("item_at"), F.col("around").alias("item_around"), F.col("n_words").alias("item_words"))
-        .dropDuplicates(["seed", "item_around"]),
+        .select("seed", F.col("id").alias("item"), F.xxhash64("around").alias("passage"), F.col("around").alias("item_around"), F.least("n_words", F.lit(WINDOW)).cast("int").alias("size")),
         "benchmark",
     )
-    size = F.least(F.col("item_words"), F.lit(WINDOW)).cast("int")
-    lengths = {WINDOW} | {r[0] for r in known.select(size).distinct().collect()}
+    # Documents are compared with each passage once, however many items hold it.
+    known = stored(held.drop("item").dropDuplicates(["seed", "passage"]), "benchmark")
+    holders = held.select("passage", F.col("item").alias(item_key)).distinct()
+    lengths = {WINDOW} | {r[0] for r in known.select("size").distinct().collect()}
     masks = tuple(dict.fromkeys(m for n in sorted(lengths) for m in MASKS[n]))
     hits = _seeds(docs, key, text, masks, _seed_filter(known))
     # A window must lie inside both texts: one place outside outweighs all equal words.
@@ -174,11 +175,14 @@ def overlaps(
     )
     return (
         hits.join(known, "seed")
-        .select(F.col("id").alias(key), item_key, "at", equal.alias("equal"), size.alias("size"))
+        .select(F.col("id").alias(key), "passage", "at", equal.alias("equal"), "size")
         .withColumn("best", best)
         .where(F.col("best.n") >= F.ceil(F.col("size") * SHARE))
-        .groupBy(key, item_key)
+        .groupBy(key, "passage")
         .agg(F.max(F.struct("best.n", (F.col("best.i") - F.col("at")).alias("i"))).alias("best"))
+        .join(holders, "passage")
+        .groupBy(key, item_key)
+        .agg(F.max("best").alias("best"))
         .select(
             key,
             item_key,
