@@ -102,7 +102,8 @@ def read(page: str) -> Block:
             elif name == "a":
                 links = 0
             continue
-        name, key, furniture = _start(tag if len(tag) < 400 else tag[:400] + ">")
+        # Long tags rarely recur and would only fill the cache.
+        name, key, furniture = (_start if len(tag) < 400 else _start.__wrapped__)(tag)
         if name in INLINE and not (furniture and name not in VOID):
             links = 1 if name == "a" else links
             if name in ("br", "img"):

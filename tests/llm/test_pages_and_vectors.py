@@ -18,6 +18,11 @@ def test_article_is_cut_out_of_its_page(spark):
     assert got == {i: f"Title {i}\nOne & two {i}\nThree" for i in range(5)} | {10: "", 11: "", 12: "plain text"}
 
 
+def test_names_after_a_long_attribute_count():
+    advert = f"<div style='{'color: red; ' * 50}' class='advert'>Buy</div>"
+    assert pages.main_text(f"<article><p>One</p>{advert}<p>Two</p></article>") == "One\nTwo"
+
+
 def test_wrapper_has_optional_and_repeated_parts():
     wrapper = pages.Part()
     for page in ("<h1>a</h1><p>b</p><p>c</p>", "<h1>a</h1><p>d</p><hr>"):
