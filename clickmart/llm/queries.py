@@ -12,13 +12,17 @@ from clickmart.llm import (
     lines,
     packing,
     pages,
+    periods,
     pseudonyms,
     quality,
+    search,
     sharding,
+    token_counts,
     vectors,
 )
 
 SHARD_BYTES = 16 << 20
+MODEL_TOKENS = 1024
 PSEUDONYM_SECRET = "training-corpus"
 
 
@@ -80,3 +84,39 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-likelihood under a language model of the corpus."""
     return language.log_likelihood(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether they exceed a model's window."""
+    counted = token_counts.prefix_counts(_table(spark, folder, "documents"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MODEL_TOKENS).alias("over_limit"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the one with most repeats, and
+    digests of all runs and of the text without the repeats."""
+    found = periods.periodic_runs(docs)
+    # Runs come in order, so the first of equal exponents stays.
+    best = F.expr(
+        "aggregate(runs, element_at(runs, 1), (b, r) -> if(r.length * b.period > b.length * r.period, r, b))"
+    )
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.when(F.size("runs") > 0, best).alias("best"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("kept_text", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
