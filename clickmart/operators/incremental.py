@@ -1,24 +1,15 @@
 """Incremental fact loads: a high-water mark on local time and a merge on the
-surrogate key, written as a new table version.
-
-Parquet files cannot be updated in place, so a merge writes the merged table
-to a new version folder and only then records that version as current in a
-small pointer table; readers always follow the pointer, and a failed run
-leaves the previous version current.
-"""
+surrogate key into a lasting table."""
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import config
-from clickmart.sources.lake import read_if_present
-
-COMMIT_LOG = "version string, path string, committed_at timestamp_ntz"
+from clickmart.sources.versioned import VersionedTable, merge_upsert
 
 
 def high_water_mark(target: DataFrame, column: str = "local_time", default: _dt.datetime = config.EPOCH_MARK) -> F.Column:
@@ -34,63 +25,17 @@ def new_since_mark(candidates: DataFrame, target: DataFrame, column: str = "loca
     return candidates.where(F.col(column) > high_water_mark(target, column))
 
 
-def merge_upsert(target: DataFrame, delta: DataFrame, key: str = "SK_Fact_Sales") -> DataFrame:
-    """Target rows whose key matches no delta row, plus every delta row.
-
-    All target rows sharing a key with the delta are replaced by the delta's
-    rows with that key; null keys never match, so they are always inserted;
-    nothing is deleted.
-    """
-    delta_keys = delta.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = target.join(delta_keys, key, "left_anti")
-    return kept.unionByName(delta.select(*target.columns))
-
-
-class VersionedTable:
-    """A table whose versions are separate Parquet folders under `root`, with
-    the current version recorded in `root/_current` (an append-only log of
-    committed versions; the latest commit wins)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _log_path(self) -> str:
-        return f"{self.root}/_current"
-
-    def current_path(self) -> str | None:
-        log = read_if_present(self.spark, self._log_path(), COMMIT_LOG)
-        if log is None:
-            return None
-        row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path").first()
-        return row.path if row else None
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Writes df as a new version, then points the table at it."""
-        version = f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/v={version}"
-        df.write.mode("overwrite").parquet(path)
-        pointer = self.spark.createDataFrame(
-            [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            COMMIT_LOG,
-        )
-        pointer.coalesce(1).write.mode("append").parquet(self._log_path())
-        return self.spark.read.parquet(path)
+FACT_KEY = "SK_Fact_Sales"
 
 
-def incremental_run(table: VersionedTable, candidates: DataFrame, key: str = "SK_Fact_Sales") -> DataFrame:
-    """One incremental run: candidates after the current mark merged into the
-    current version and committed as a new one. The first run has no mark and
-    takes every candidate, those without a local time included."""
+def incremental_run(table: VersionedTable, candidates: DataFrame) -> DataFrame:
+    """One incremental run: candidates after the current mark are merged into the
+    table on its key. The first run has no mark and takes every candidate, those
+    without a local time included."""
     current = table.read()
     if current is None:
         return table.commit(candidates)
-    delta = new_since_mark(candidates, current)
-    return table.commit(merge_upsert(current, delta, key))
+    return table.merge(new_since_mark(candidates, current))
 
 
 def two_run_fact(spark: SparkSession, root: str, out: str, split_epoch: int = config.INCREMENTAL_SPLIT_EPOCH) -> DataFrame:
@@ -100,7 +45,7 @@ def two_run_fact(spark: SparkSession, root: str, out: str, split_epoch: int = co
     from clickmart.sources import tables
 
     events = tables.shop_events(spark, root)
-    table = VersionedTable(spark, out)
+    table = VersionedTable(spark, out, FACT_KEY)
     early = Warehouse(spark, root, events_override=events.where(F.col("time_stamp") < split_epoch))
     table.commit(early.fact_sales_order)
     full = Warehouse(spark, root)

@@ -32,7 +32,7 @@ def test_lines_of_a_file_in_several_part_files_load_once(spark, tmp_path):
 def test_first_incremental_run_keeps_lines_without_local_time(spark, tmp_path):
     rows = [("a", None), ("b", dt.datetime(2019, 11, 1))]
     lines = spark.createDataFrame(rows, "SK_Fact_Sales string, local_time timestamp_ntz")
-    table = incremental.VersionedTable(spark, f"{tmp_path}/fact")
+    table = incremental.VersionedTable(spark, f"{tmp_path}/fact", incremental.FACT_KEY)
     assert incremental.incremental_run(table, lines).count() == 2
     later = spark.createDataFrame([("b", dt.datetime(2019, 11, 2)), ("c", None)], lines.schema)
     assert sorted(r[0] for r in incremental.incremental_run(table, later).collect()) == ["a", "b"]
