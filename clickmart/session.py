@@ -7,6 +7,7 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,12 +25,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Makes `DataFrame.checkpoint()` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/clickmart/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, source: str, name: str) -> str:
+    """Where `name` lasts for the raw tables under `source`: the same folder in every
+    run and session, so later runs replace it, add to it or go on from it."""
+    source = source.rstrip("/")
+    place = f"{source.rsplit('/', 1)[-1]}-{hashlib.md5(source.encode()).hexdigest()[:8]}"
+    return f"{shared_dir(spark)}/clickmart/lasting/{place}/{name}"
