@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart import config
 from clickmart.functions import pages
+from clickmart.session import accept_repeated_keys
 
 TEXT_FIELDS = (
     "name",
@@ -94,6 +95,7 @@ def classify_responses(fetched: DataFrame) -> DataFrame:
     record's 13 extracted columns. The html never leaves this projection, so
     no later shuffle moves page bodies.
     """
+    accept_repeated_keys(fetched.sparkSession)
     obj = pages.extract_object(F.col("html"))
     with_obj = fetched.select(*RESPONSE_KEY, "status", F.when(F.col("status") == 200, obj).alias("obj"))
     strict_typed = pages.parse_typed(F.col("obj"), loose=False)

@@ -25,6 +25,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets JSON objects write a key twice, as JSON allows; the last value counts.
+
+    Whatever parses JSON into variants calls this first, so that results don't depend
+    on what ran before in the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/clickmart/{job}/{uuid.uuid4().hex}"

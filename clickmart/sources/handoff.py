@@ -49,16 +49,21 @@ def convert_handoff_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     rows: file_name, row_no (1 = first data row), record (header name → cell
     text; extra cells dropped) for every file whose data rows all have at least
-    as many cells as the header. refused: file_name and the number of short rows.
+    as many cells as the header. A name that the header has twice takes the last
+    of its cells. refused: file_name and the number of short rows.
     """
     parsed = csv_files(files)
+    columns = F.transform("header", lambda name, i: F.named_struct(F.lit("name"), name, F.lit("at"), i + 1))
+    last = F.filter(
+        columns, lambda c: ~F.array_contains(F.slice("header", c["at"] + 1, F.size("header")), c["name"])
+    )
     rows = (
         parsed.where(F.col("short_rows") == 0)
-        .select("file_name", "header", F.posexplode("data").alias("pos", "cells"))
+        .select("file_name", last.alias("last"), F.posexplode("data").alias("pos", "cells"))
         .select(
             "file_name",
             (F.col("pos") + 1).cast("long").alias("row_no"),
-            F.map_from_arrays("header", F.slice("cells", F.lit(1), F.size("header"))).alias("record"),
+            F.map_from_arrays("last.name", F.transform("last.at", lambda at: F.get("cells", at - 1))).alias("record"),
         )
     )
     return rows, parsed.where(F.col("short_rows") > 0).select("file_name", "short_rows")

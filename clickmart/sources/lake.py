@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +67,45 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.fillna("")
 
 
-def write_jsonl_shards(df: DataFrame, out: str, rows_per_file: int = 1_000_000) -> None:
-    """JSON-lines shards of at most rows_per_file rows, nulls written out."""
-    (
-        df.write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .option("ignoreNullFields", False)
-        .json(out)
-    )
+def _numbered(spark: SparkSession, written: str) -> DataFrame:
+    """The written rows with their number (column `n`), from 0 and without gaps.
+
+    A row's number is its place in its part file plus the rows of the files before, so
+    only the files' sizes come together in one place and no row is moved."""
+    rows = spark.read.parquet(written).select("*", "_metadata.file_name", "_metadata.row_index")
+    sizes = sorted(rows.groupBy("file_name").count().collect())
+    before = [0, *accumulate(r["count"] for r in sizes)]
+    offsets = [(r.file_name, start) for r, start in zip(sizes, before)]
+    starts = spark.createDataFrame(offsets, "file_name string, start bigint")
+    return rows.join(starts, "file_name").withColumn("n", F.col("start") + F.col("row_index")).drop(*starts.columns, "row_index")
+
+
+def write_jsonl_shards(df: DataFrame, out: str, work: str, rows_per_file: int = 1_000_000, stem: str = "summary") -> DataFrame:
+    """Replaces `out` by JSON-lines files named <stem>_00000.jsonl and so on.
+
+    Each file holds `rows_per_file` rows, the last one the rest, as one object a
+    line with all fields: nulls are written out. Without rows there is no file.
+    `work` is a new folder for rows on their way. Returns (file_name, docs) per file,
+    counted in the files."""
+    spark = df.sparkSession
+    df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")).write.parquet(work)
+    shards = _numbered(spark, work).select("value", F.floor(F.col("n") / rows_per_file).alias("shard"))
+    # One task writes a whole shard; it has a bounded number of rows.
+    shards.repartition("shard").write.mode("overwrite").partitionBy("shard").text(out)
+    # Spark names part files itself; the files get their names where they lie.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = fs.globStatus(path(f"{out}/shard=*/part-*"))
+    for part in parts:
+        folder = part.getPath().getParent()
+        number = int(folder.getName().removeprefix("shard="))
+        if not fs.rename(part.getPath(), path(f"{out}/{stem}_{number:05d}.jsonl")):
+            raise OSError(f"{part.getPath()} could not be renamed")
+        fs.delete(folder, True)
+    if not len(parts):
+        return spark.createDataFrame([], "file_name string, docs bigint")
+    lines = spark.read.text(f"{out}/{stem}_*.jsonl").select("_metadata.file_name")
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("docs"))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

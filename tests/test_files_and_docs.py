@@ -43,6 +43,12 @@ def test_handoff_csv(spark):
     assert [r.file_name for r in refused.collect()] == ["short.csv"]
 
 
+def test_a_header_may_name_a_column_twice(spark):
+    files = spark.createDataFrame([("a.csv", "id,x,id\n1,2,3\n"), ("b.csv", "id\n7\n")], "file_name string, body string")
+    rows, _ = handoff.convert_handoff_csv(files)
+    assert sorted((r.file_name, r.record) for r in rows.collect()) == [("a.csv", {"x": "2", "id": "3"}), ("b.csv", {"id": "7"})]
+
+
 def test_range_issues_against_brute_force(spark):
     rng = random.Random(7)
     ranges = []

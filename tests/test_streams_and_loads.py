@@ -81,6 +81,17 @@ def test_address_with_a_line_break_is_not_valid(spark):
 
 def test_documents_are_json_only_as_a_whole(spark):
     docs = ['{"_id":"x"} trailing', '{"_id":"x","_id":"y"}', '{"time_stamp":"99999999999999999999"}', '{"_id":"x"}']
+    docs += ['{"_id":"x"},0] tail', '{"_id":"x"},"b":0} tail']
     lines = _lines(spark, [("summary.json", i, d) for i, d in enumerate(docs)])
     got = {r.line_no: r.reasons for r in conform.classify_event_lines(lines).collect()}
-    assert got == {0: ["not_json"], 1: [], 2: ["bad_type"], 3: []}
+    assert got == {0: ["not_json"], 1: [], 2: ["bad_type"], 3: [], 4: ["not_json"], 5: ["not_json"]}
+
+
+def test_pages_may_repeat_keys_whatever_ran_before(spark):
+    page = """<script>var react_data = {"product_id": 1, "name": "Ring", "a": {"b": 1, "b": 2}};</script>"""
+    fetched = spark.createDataFrame(
+        [("1", 1, "fr", 1, 200, page)],
+        "product_id string, round int, tld string, attempt int, status int, html string",
+    )
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert crawl.page_object_extraction(fetched).first().outcome == "valid"
