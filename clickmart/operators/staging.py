@@ -120,14 +120,20 @@ def stg_sales_order(events: DataFrame, fx: DataFrame, currency_tokens: dict[str,
     return order_lines_from_items(order_items(events, fx, currency_tokens))
 
 
-def stg_customers(events: DataFrame) -> DataFrame:
-    """User id and lower-cased email of every checkout event; nothing is deduplicated."""
-    return checkout_events(events).select(
+def customer_columns(checkouts: DataFrame, *others: str) -> DataFrame:
+    """User id and lower-cased email of each row, then its `others`."""
+    return checkouts.select(
         ids.integer_text_or_null(F.col("user_id_db")).alias("user_id_db"),
         F.coalesce(F.lower(F.col("email_address")), F.lit(config.NOT_DEFINED)).alias("email_address"),
+        *others,
     )
 
 
+def stg_customers(events: DataFrame) -> DataFrame:
+    """User id and lower-cased email of every checkout event; nothing is deduplicated."""
+    return customer_columns(checkout_events(events))
+
+
 def stg_store(events: DataFrame) -> DataFrame:
     """Distinct checkout stores with a display name from the raw id text.
 

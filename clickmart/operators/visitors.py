@@ -17,6 +17,7 @@ from clickmart.operators import staging
 SESSION_GAP = 1800
 TOUCH_DAYS = 30
 LOCAL_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} ([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
+CHOOSING = ("select_product_option", "select_product_option_quality")
 STEPS = {"product_views": "view_product_detail", "cart_adds": "add_to_cart_action", "checkouts": config.CHECKOUT}
 SHOWN = {
     "shown": "product_detail_recommendation_visible",
@@ -157,3 +158,45 @@ def campaign_revenue(events: DataFrame, order_lines: DataFrame, days: int = TOUC
         .groupBy("utm_source", "utm_medium")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     )
+
+
+def _pairs(options: Column) -> Column:
+    """The distinct (option_label, value_label) pairs of a list of options."""
+    zipped = F.arrays_zip(
+        options.getField("option_label").alias("option_label"), options.getField("value_label").alias("value_label")
+    )
+    return F.array_distinct(zipped)
+
+
+def option_choices_vs_sales(events: DataFrame) -> DataFrame:
+    """How often visitors chose each option value, and how often it was bought.
+
+    One row per (option_label, value_label), null being a value of its own: choices
+    (distinct events choosing it) and devices that made them; units in carts that
+    were checked out, where a cart item counts once for a pair however often it
+    lists it, and the distinct orders of these items."""
+    pair = ("option_label", "value_label")
+    chosen = (
+        events.where(F.col("collection").isin(*CHOOSING))
+        .select("_id", "device_id", F.inline(_pairs(F.col("option"))))
+        .groupBy(*pair)
+        .agg(F.count_distinct("_id").alias("choices"), F.count_distinct("device_id").alias("devices"))
+        .select(*pair, "choices", "devices", F.lit(0).alias("units"), F.lit(0).alias("orders"))
+    )
+    cart = F.col("cart_products")
+    items = (
+        staging.checkout_events(events)
+        .where(F.col("order_id").isNotNull())
+        .select("order_id", F.inline(F.arrays_zip(cart.getField("amount").alias("amount"), cart.getField("option").alias("parts"))))
+    )
+    bought = (
+        items.select(
+            ids.number_text_to_id(F.col("order_id"), "order_id").alias("order_id"), "amount", F.inline(_pairs(F.col("parts")))
+        )
+        .groupBy(*pair)
+        .agg(F.sum("amount").alias("units"), F.count_distinct("order_id").alias("orders"))
+        .select(*pair, F.lit(0).alias("choices"), F.lit(0).alias("devices"), F.coalesce("units", F.lit(0)).alias("units"), "orders")
+    )
+    counts = ("choices", "devices", "units", "orders")
+    both = chosen.unionByName(bought).groupBy(*pair)
+    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])

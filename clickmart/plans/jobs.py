@@ -2,9 +2,10 @@
 tables and returns its result as a DataFrame.
 
 Jobs whose purpose includes publishing something (a CSV work list, a lake
-table, a quarantine folder) write it under a fresh run folder inside the
-cluster's shared checkpoint folder and return the result read back from what
-was written.
+table, a quarantine folder) return the result read back from what was written.
+What they publish lasts: it has one place per folder of raw tables inside the
+cluster's shared checkpoint folder. Another run replaces it, adds to it or goes
+on from it, and any session can read the tables by name with `published`.
 """
 
 from __future__ import annotations
@@ -15,10 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import config
-from clickmart.operators import conform, crawl, geo, incremental, marts, profiling, quality, reports, routing, staging, visitors
-from clickmart.plans.warehouse import KEY_TESTS, MART_MODELS, STAGING_MODELS, Warehouse, write_and_test
-from clickmart.session import new_run_dir
+from clickmart.operators import (
+    conform,
+    crawl,
+    exports,
+    geo,
+    history,
+    incremental,
+    profiling,
+    quality,
+    reports,
+    routing,
+    visitors,
+)
+from clickmart.plans.warehouse import MART_MODELS, STAGING_MODELS, Warehouse, write_and_test
+from clickmart.session import lasting_dir, new_run_dir
 from clickmart.sources import handoff, lake, seeds, tables
+from clickmart.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +41,11 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def published(spark: SparkSession, root: str, name: str, key: str | None = None) -> VersionedTable:
+    """The lasting table `name` of the warehouse built from the raw tables under `root`."""
+    return VersionedTable(spark, lasting_dir(spark, root, f"tables/{name}"), key)
+
+
 # Staging -------------------------------------------------------------------
 
 def stg_sales_order(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +72,7 @@ def stg_products(spark: SparkSession, root: str) -> DataFrame:
 
 def _mart(spark: SparkSession, root: str, name: str, key: str, sort: str | None = None) -> DataFrame:
     df = _wh(spark, root).model(name)
-    table = write_and_test(df, f"{new_run_dir(spark, name)}/{name}", name, key)
+    table = write_and_test(df, published(spark, root, name), name, key)
     return table.orderBy(sort) if sort else table
 
 
@@ -235,33 +254,44 @@ def campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
     return visitors.campaign_revenue(wh.events, wh.stg_sales_order)
 
 
+def option_choices_vs_sales(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.option_choices_vs_sales(tables.shop_events(spark, root))
+
+
+def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the history of customers' email addresses up to date."""
+    table = published(spark, root, "customer_history", history.USER)
+    versions = history.address_versions(tables.shop_events(spark, root))
+    return history.snapshot(versions, table, new_run_dir(spark, "snapshot_customers"))
+
+
 # Enrichment ----------------------------------------------------------------
 
 def _publish_work_list(wh: Warehouse, out: str) -> DataFrame:
-    """Overwrites the crawl work list under `out`."""
-    path = f"{out}/product_ids_csv"
-    lake.write_headed_csv(wh.product_ids_to_crawl.select("product_id", "url"), path)
-    return lake.read_headed_csv(wh.spark, path)
+    """Replaces the crawl work list under `out`, as a table and as CSV."""
+    found = wh.product_ids_to_crawl.select("product_id", "url").fillna("")
+    written = VersionedTable(wh.spark, f"{out}/product_ids").commit(found)
+    lake.write_headed_csv(written, f"{out}/product_ids_csv")
+    return written
 
 
-def _publish_ip_locations(wh: Warehouse, out: str, run: str = "run") -> DataFrame:
-    """Overwrites the location hand-off under `out` and appends its rows to the
-    ip_locations table there; each run keeps its own copy of the rows."""
-    wh.ip_locations.select("ip", "country", "region", "city").write.parquet(f"{out}/{run}")
-    written = wh.spark.read.parquet(f"{out}/{run}")
+def _publish_ip_locations(wh: Warehouse, out: str) -> DataFrame:
+    """Replaces the location hand-off under `out` and appends its rows to the
+    ip_locations table there; returns this run's rows."""
+    written = VersionedTable(wh.spark, f"{out}/ip_locations").commit(wh.ip_locations.select("ip", "country", "region", "city"))
     lake.write_headed_csv(written, f"{out}/ip_locations_csv")
-    written.write.mode("append").parquet(f"{out}/ip_locations_table")
+    VersionedTable(wh.spark, f"{out}/ip_locations_table").append(written)
     return written
 
 
 def product_ids_to_crawl(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_work_list(_wh(spark, root), new_run_dir(spark, "product_ids_to_crawl"))
+    return _publish_work_list(_wh(spark, root), lasting_dir(spark, root, "extraction"))
 
 
 def ip_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Geolocates the event IPs, writes the CSV hand-off and appends the rows
+    """Geolocates the event IPs, replaces the CSV hand-off and appends the rows
     to the ip_locations table."""
-    return _publish_ip_locations(_wh(spark, root), new_run_dir(spark, "ip_locations"))
+    return _publish_ip_locations(_wh(spark, root), lasting_dir(spark, root, "extraction"))
 
 
 def rerun_extraction_outputs(
@@ -273,12 +303,13 @@ def rerun_extraction_outputs(
     events = tables.shop_events(spark, root)
     for run, seen in ((1, events.where(F.col("time_stamp") < split_epoch)), (2, events)):
         wh = Warehouse(spark, root, events_override=seen)
+        _publish_work_list(wh, out)
+        _publish_ip_locations(wh, out)
         found = {
-            "product_ids_csv": _publish_work_list(wh, out),
-            "ip_locations_table": _publish_ip_locations(wh, out, f"run_{run}"),
+            "product_ids_csv": lake.read_headed_csv(spark, f"{out}/product_ids_csv"),
+            "ip_locations_csv": lake.read_headed_csv(spark, f"{out}/ip_locations_csv"),
+            "ip_locations_table": VersionedTable(spark, f"{out}/ip_locations_table").read(),
         }
-        found["ip_locations_csv"] = lake.read_headed_csv(spark, f"{out}/ip_locations_csv")
-        found["ip_locations_table"] = spark.read.parquet(f"{out}/ip_locations_table")
         for name, rows in found.items():
             # Counted now: the next run replaces these files.
             rows.agg(F.lit(run).alias("run"), F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows")).write.mode(
@@ -288,11 +319,9 @@ def rerun_extraction_outputs(
 
 
 def crawl_product(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "crawl_product")
-    records = _wh(spark, root).crawl_product
-    records.write.mode("overwrite").parquet(f"{out}/records")
-    written = spark.read.parquet(f"{out}/records")
-    lake.write_headed_csv(written, f"{out}/csv")
+    """Replaces the table and the CSV of product records."""
+    written = published(spark, root, "crawled_products").commit(_wh(spark, root).crawl_product)
+    lake.write_headed_csv(written, lasting_dir(spark, root, "extraction/product_info_csv"))
     return written
 
 
@@ -403,13 +432,31 @@ def event_doc_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def load_events_validated(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the events table with the fitting lines and quarantines the rest."""
-    out = new_run_dir(spark, "load_events")
-    conform.classify_for_load(tables.event_docs(spark, root)).write.mode("overwrite").parquet(f"{out}/_classified")
-    loaded, rejected, counts = conform.split_load(spark.read.parquet(f"{out}/_classified"))
-    loaded.write.mode("overwrite").parquet(f"{out}/events_raw")
-    rejected.write.mode("overwrite").partitionBy("file_name").json(f"{out}/quarantine")
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/counts")
+    work = f"{new_run_dir(spark, 'load_events')}/classified"
+    conform.classify_for_load(tables.event_docs(spark, root)).write.parquet(work)
+    loaded, rejected, counts = conform.split_load(spark.read.parquet(work))
+    for name, rows in (("events_raw", loaded), ("rejected_event_lines", rejected)):
+        table = published(spark, root, name)
+        table.commit(rows)
+        log.info("wrote %d rows to %s", table.rows_written, name)
+    return published(spark, root, "event_load_counts").commit(counts)
+
+
+def conform_event_docs(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_event_docs(tables.event_docs(spark, root))
+
+
+def export_event_shards(spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Replaces the JSON-lines export of all event documents; returns each file's size."""
+    docs = conform_event_docs(spark, root).drop("file_name", "line_no")
+    out = lasting_dir(spark, root, "dataset_export/summary")
+    return lake.write_jsonl_shards(docs, out, new_run_dir(spark, "export_event_shards"), rows_per_file)
+
+
+def merge_event_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the event table anew by merging all export files in order."""
+    table = published(spark, root, "merged_events", exports.EVENT_KEY)
+    return exports.merge_exports(conform_event_docs(spark, root), table, new_run_dir(spark, "merge_event_exports"), fresh=True)
 
 
 def profile_doc_field_types(spark: SparkSession, root: str) -> DataFrame:
@@ -431,36 +478,44 @@ def convert_handoff_csv(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def load_handoff_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the typed tables that the CSV hand-off files carry."""
+    targets = {name: published(spark, root, name) for name in handoff.TARGETS}
+    rejected = published(spark, root, "rejected_handoff_records")
+    files = tables.handoff_csv(spark, root)
+    return handoff.load_handoff_tables(files, targets, rejected, new_run_dir(spark, "load_handoff_tables"))
+
+
 # Streams ---------------------------------------------------------------------
 
 def stream_route_notices(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.streaming import jobs as streams
 
-    return streams.stream_route_notices(spark, root, new_run_dir(spark, "stream_route_notices"))
+    return streams.stream_route_notices(spark, root, lasting_dir(spark, root, "stream_route_notices"))
 
 
 def ingest_files_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.streaming import jobs as streams
 
-    return streams.ingest_files_on_arrival(spark, root, new_run_dir(spark, "ingest_files_on_arrival"))
+    return streams.ingest_files_on_arrival(spark, root, lasting_dir(spark, root, "ingest_files_on_arrival"))
 
 
 def stream_event_counts_by_type_day(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.streaming import jobs as streams
 
-    return streams.stream_event_counts_by_type_day(spark, root, new_run_dir(spark, "stream_event_counts"))
+    return streams.stream_event_counts_by_type_day(spark, root, lasting_dir(spark, root, "stream_event_counts"))
 
 
 def stream_checkout_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.streaming import jobs as streams
 
-    return streams.stream_checkout_revenue_by_day(spark, root, new_run_dir(spark, "stream_checkout_revenue"))
+    return streams.stream_checkout_revenue_by_day(spark, root, lasting_dir(spark, root, "stream_checkout_revenue"))
 
 
 def stream_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.streaming import jobs as streams
 
-    return streams.stream_fact_incremental(spark, root, new_run_dir(spark, "stream_fact_incremental"))
+    return streams.stream_fact_incremental(spark, root, lasting_dir(spark, root, "stream_fact_incremental"))
 
 
 def refresh_from_raw_docs(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ tests after the build, which is what a scheduled refresh does.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators import crawl, geo, marts, quality, staging
 from clickmart.sources import tables
+from clickmart.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +48,6 @@ class Warehouse:
     spark: SparkSession
     root: str
     events_override: DataFrame | None = None
-    pages_override: DataFrame | None = None
-    _built: dict = field(default_factory=dict)
 
     # Raw inputs -----------------------------------------------------------
     @cached_property
@@ -67,8 +66,6 @@ class Warehouse:
 
     @cached_property
     def pages(self) -> DataFrame:
-        if self.pages_override is not None:
-            return self.pages_override
         return tables.fetched_pages(self.spark, self.root)
 
     # Enrichment -----------------------------------------------------------
@@ -166,17 +163,14 @@ class Warehouse:
         return published
 
 
-def write_and_test(df: DataFrame, path: str, model: str, key: str) -> DataFrame:
-    """Writes a model table, re-reads it, and runs its key tests.
+def write_and_test(df: DataFrame, table: VersionedTable, model: str, key: str) -> DataFrame:
+    """Replaces a model's table, reads it back and runs its key tests.
 
-    Test results are written beside the table and failures are logged; a
-    failing test does not abort the build.
+    Test results last beside the table and failures are logged; a failing test
+    does not abort the build.
     """
-    df.write.mode("overwrite").parquet(path)
-    table = df.sparkSession.read.parquet(path)
-    results = quality.key_test_rows(model, table, key)
-    results.write.mode("overwrite").parquet(f"{path}__key_tests")
-    failed = df.sparkSession.read.parquet(f"{path}__key_tests").where(~F.col("passed"))
-    for row in failed.collect():
+    written = table.commit(df)
+    results = VersionedTable(df.sparkSession, f"{table.root}__key_tests").commit(quality.key_test_rows(model, written, key))
+    for row in results.where(~F.col("passed")).collect():
         log.warning("key test %s on %s.%s failed %d times", row.test, model, key, row.failures)
-    return table
+    return written

@@ -8,8 +8,21 @@ numbers and short rows are all found within its own row, so nothing is shuffled.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickmart import config, schemas
+from clickmart.functions.ids import INTEGER_TEXT
+from clickmart.operators.routing import route_table
+from clickmart.sources.versioned import VersionedTable
+
+TARGETS = ("ip_locations", "product_ids_to_crawl", "crawl_product")
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+log = logging.getLogger(__name__)
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^,"\r\n]*+'
@@ -80,3 +93,65 @@ def write_jsonl_per_file(rows: DataFrame, out: str) -> None:
         .write.partitionBy("file_name")
         .text(out)
     )
+
+
+def _cell_fits(cell: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.LongType):
+        return cell.isNull() | (cell.rlike(INTEGER_TEXT) & cell.try_cast(dtype).isNotNull())
+    if isinstance(dtype, T.DoubleType):
+        return cell.isNull() | cell.rlike(DECIMAL_TEXT)
+    return F.lit(True)
+
+
+def _record_fits(schema: T.StructType) -> Column:
+    """Whether a record has only columns of the schema, and cells that their types take."""
+    names = F.array(*[F.lit(n) for n in schema.names])
+    fits = F.size(F.array_except(F.map_keys("record"), names)) == 0
+    for f in schema.fields:
+        fits = fits & _cell_fits(F.try_element_at("record", F.lit(f.name)), f.dataType)
+    return fits
+
+
+def load_handoff_tables(
+    files: DataFrame, tables: dict[str, VersionedTable], quarantine: VersionedTable, work: str
+) -> DataFrame:
+    """Replaces the typed warehouse tables by the records of the hand-off files.
+
+    A file's name picks its table (one of TARGETS); others are ignored. Text columns
+    take any cell, integer columns integer text within 64 bits, and decimal columns a
+    decimal number, exponents allowed; columns that the header lacks are null. A record
+    with another column or a cell that doesn't fit goes whole into `quarantine`, with
+    its file, number and cells. Files with a short row are refused whole. `work` is a
+    new folder.
+
+    Columns: file_name, target_table, refused, loaded, rejected; one row per routed file."""
+    spark = files.sparkSession
+    routes = tuple(r for r in config.ROUTE_PREFIXES if r[1] in TARGETS)
+    target = route_table(F.col("file_name"), routes)
+    routed = files.withColumn("target_table", target).where(F.col("target_table").isNotNull())
+    rows, refused = convert_handoff_csv(routed)
+    fits = F.lit(False)
+    for name in TARGETS:
+        fits = F.when(target == name, _record_fits(schemas.ROUTED_TABLES[name])).otherwise(fits)
+    rows.select("*", target.alias("target_table"), fits.alias("fits")).write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    for name in TARGETS:
+        fitting = records.where((F.col("target_table") == name) & F.col("fits"))
+        cells = [F.try_element_at("record", F.lit(f.name)).cast(f.dataType).alias(f.name) for f in schemas.ROUTED_TABLES[name]]
+        tables[name].commit(fitting.select(*cells))
+        log.info("loaded %d rows into %s", tables[name].rows_written, name)
+    quarantine.commit(records.where(~F.col("fits")).select("target_table", "file_name", "row_no", "record"))
+    log.info("rejected %d records", quarantine.rows_written)
+    counts = records.groupBy("file_name").agg(F.count_if("fits").alias("loaded"), F.count_if(~F.col("fits")).alias("rejected"))
+    return (
+        routed.select("file_name", "target_table")
+        .join(refused, "file_name", "left")
+        .join(counts, "file_name", "left")
+        .select(
+            "file_name",
+            "target_table",
+            F.col("short_rows").isNotNull().alias("refused"),
+            F.coalesce("loaded", F.lit(0)).alias("loaded"),
+            F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        )
+    )
