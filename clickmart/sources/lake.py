@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +92,7 @@ def write_jsonl_shards(df: DataFrame, out: str, work: str, rows_per_file: int =
     # One task writes a whole shard; it has a bounded number of rows.
     shards.repartition("shard").write.mode("overwrite").partitionBy("shard").text(out)
     # Spark names part files itself; the files get their names where they lie.
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = _files(spark, out)
     parts = fs.globStatus(path(f"{out}/shard=*/part-*"))
     for part in parts:
         folder = part.getPath().getParent()
@@ -108,14 +106,18 @@ def write_jsonl_shards(df: DataFrame, out: str, work: str, rows_per_file: int =
     return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("docs"))
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the class of its paths."""
+    as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return as_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), as_path
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at `path`, or None if there is no such path.
 
     Any other failure to read is raised, so a passing fault never looks like a
     table that does not exist yet."""
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    fs, as_path = _files(spark, path)
+    if not fs.exists(as_path(path)):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
