@@ -66,13 +66,14 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.fillna("")
 
 
-def _numbered(spark: SparkSession, written: str) -> DataFrame:
-    """The written rows with their number (column `n`), from 0 and without gaps.
+def numbered(spark: SparkSession, written: str) -> DataFrame:
+    """The rows that Spark wrote to one folder with their number (column `n`), from 0
+    and without gaps, in the order of its part files.
 
     A row's number is its place in its part file plus the rows of the files before, so
     only the files' sizes come together in one place and no row is moved."""
     rows = spark.read.parquet(written).select("*", "_metadata.file_name", "_metadata.row_index")
-    sizes = sorted(rows.groupBy("file_name").count().collect())
+    sizes = sorted(rows.groupBy("file_name").count().collect(), key=lambda r: (len(r.file_name), r.file_name))
     before = [0, *accumulate(r["count"] for r in sizes)]
     offsets = [(r.file_name, start) for r, start in zip(sizes, before)]
     starts = spark.createDataFrame(offsets, "file_name string, start bigint")
@@ -88,7 +89,7 @@ def write_jsonl_shards(df: DataFrame, out: str, work: str, rows_per_file: int =
     counted in the files."""
     spark = df.sparkSession
     df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")).write.parquet(work)
-    shards = _numbered(spark, work).select("value", F.floor(F.col("n") / rows_per_file).alias("shard"))
+    shards = numbered(spark, work).select("value", F.floor(F.col("n") / rows_per_file).alias("shard"))
     # One task writes a whole shard; it has a bounded number of rows.
     shards.repartition("shard").write.mode("overwrite").partitionBy("shard").text(out)
     # Spark names part files itself; the files get their names where they lie.
