@@ -110,6 +110,11 @@ def incremental_skip_audit(spark: SparkSession, root: str) -> DataFrame:
     return incremental.skip_audit(full, incr)
 
 
+def incremental_lookback_audit(spark: SparkSession, root: str, split_epoch: int = config.INCREMENTAL_SPLIT_EPOCH) -> DataFrame:
+    early, full = incremental.facts_around(spark, root, split_epoch)
+    return incremental.lookback_audit(early, full, new_run_dir(spark, "incremental_lookback_audit"))
+
+
 def warehouse_key_tests(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     wh.publish(new_run_dir(spark, "warehouse_key_tests"))

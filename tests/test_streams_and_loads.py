@@ -38,6 +38,18 @@ def test_first_incremental_run_keeps_lines_without_local_time(spark, tmp_path):
     assert sorted(r[0] for r in incremental.incremental_run(table, later).collect()) == ["a", "b"]
 
 
+def test_a_lookback_takes_late_lines(spark, tmp_path):
+    def fact(*rows):
+        columns = "SK_Fact_Sales string, order_id int, product_id int, currency_code string, local_time timestamp_ntz"
+        return spark.createDataFrame([(k, i, i, "USD", d and dt.datetime(2019, 11, d)) for k, i, d in rows], columns)
+
+    early = fact(("a", 1, 10))
+    full = fact(("a", 1, 9), ("b", 2, 11), ("c", 3, 5), (None, 4, 10), ("e", 5, None))
+    got = incremental.lookback_audit(early, full, f"{tmp_path}/audit", (0, 1, 7)).collect()
+    # "c" came five days late, "a" has another time by now, and "e" has none.
+    assert [tuple(r) for r in got] == [(0, 1, 2, 3, 1), (1, 2, 3, 2, 1), (7, 4, 4, 1, 0)]
+
+
 def test_unreadable_commit_log_stops_the_run(spark, tmp_path):
     table = incremental.VersionedTable(spark, f"{tmp_path}/fact")
     log = tmp_path / "fact" / "_current"
