@@ -23,6 +23,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp"
     " small span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that hold the article, whatever their class says of other parts of the page.
+FRAME = frozenset("html body main article".split())
 # Elements that never hold an article's text.
 FURNITURE = frozenset("head nav footer aside form button select input dialog menu object canvas".split())
 # Words in class, id and role that name such parts.
@@ -65,8 +67,8 @@ def _start(tag: str) -> tuple[str, str, bool]:
     for groups in NAMES.findall(tag) if "=" in tag else ():
         words += [w.lower() for w in NAME_PART.findall("".join(groups))]
     known = set(words)
-    furniture = name in FURNITURE or bool(known & FURNITURE_WORDS)
-    if name == "header" or "header" in known:
+    furniture = name in FURNITURE or (name not in FRAME and bool(known & FURNITURE_WORDS))
+    if name == "header" or ("header" in known and name not in FRAME):
         furniture |= not known & ARTICLE_WORDS
     return name, ".".join([name, *dict.fromkeys(words)][:6]), furniture
 

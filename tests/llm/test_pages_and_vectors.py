@@ -1,6 +1,7 @@
 """Page texts and vector links, on small made-up pages and vectors."""
 
 import numpy as np
+import pytest
 
 from clickmart.llm import pages, vectors
 
@@ -43,3 +44,9 @@ def test_links_match_all_pairs(spark):
     found = np.array([got[i].n_links for i in range(len(x))])
     assert len(got) == len(rows) and (found <= want).all() and found.sum() >= 0.98 * want.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 904))
+
+
+@pytest.mark.parametrize("frame", ['<body class="single-post right-sidebar"><article>', '<body id="header"><article class="post comments-open">'])
+def test_class_words_of_the_frame_never_empty_a_page(frame):
+    page = f'<html class="no-cookie">{frame}<h1>Title</h1><p>Some text.</p><div class="sidebar">Links</div></article></body></html>'
+    assert pages.main_text(page) == "Title\nSome text."
