@@ -9,6 +9,8 @@ different values different ones, without any table of values.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -19,6 +21,12 @@ from pyspark.sql import DataFrame
 ROUNDS = 6
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# Digits of all scripts by their value, so that numbers are found in any of them.
+DIGITS = {c: str(unicodedata.digit(chr(c))) for c in range(0x80, sys.maxunicode + 1) if chr(c).isdecimal()}
+# Calling codes of countries, which pseudonyms keep.
+CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+MOST_PHONE_DIGITS = 15
+
 # Candidates: e-mail addresses, hexadecimal secrets, IPv4 addresses, dates, and
 # digit groups as phone, social security and card numbers write them.
 EMAIL = re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@(?:[\w-]+\.)+[^\W\d_]{2,}")
@@ -85,6 +93,14 @@ def _ip(text: str, key: bytes) -> str | None:
     return ".".join(map(str, new.to_bytes(4, "big")))
 
 
+def _phone(text: str, key: bytes) -> str | None:
+    if sum(c.isdigit() for c in text) > MOST_PHONE_DIGITS:
+        return None
+    code = CALLING_CODE.match(text)
+    at = code.end() if code else 0
+    return text[:at] + _digits(text[at:], key, "phone")
+
+
 def _day(text: str, key: bytes, year_first: bool) -> str | None:
     mark = next(c for c in text if not c.isdigit())
     parts = text.split(mark)
@@ -93,10 +109,16 @@ def _day(text: str, key: bytes, year_first: bool) -> str | None:
     if swapped:
         month, day = day, month
     try:
-        old = date(year, month, day).toordinal()
+        new = date(year, month, day)
     except ValueError:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(old - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+    # Only days after the 12th show that the month comes first. Such dates change places
+    # among themselves, so none is written like the pseudonym of another date.
+    while True:
+        days = permute(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "month first" if swapped else "date")
+        new = date.fromordinal(FIRST_DAY + days)
+        if not swapped or new.day > 12:
+            break
     middle, last = (new.day, new.month) if swapped else (new.month, new.day)
     wide = [f"{middle:02d}", f"{last:02d}"]
     fields = [f"{new.year}", *wide] if year_first else [*wide[::-1], f"{new.year}"]
@@ -133,35 +155,45 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "ip": _ip,
     "ymd": lambda t, k: _day(t, k, True),
     "dmy": lambda t, k: _day(t, k, False),
-    "phone": lambda t, k: _digits(t, k, "phone"),
+    "phone": _phone,
     "ssn": lambda t, k: _digits(t, k, "ssn"),
     "card": _card,
 }
 
 
+def _as_written(new: str, old: str) -> str:
+    """`new` with its digits in the script that `old` uses."""
+    other = next((c for c in old if ord(c) in DIGITS), None)
+    if other is None:
+        return new
+    zero = ord(other) - int(DIGITS[ord(other)])
+    return new.translate({ord("0") + i: zero + i for i in range(10)})
+
+
 def mask_text(text: str, key: bytes) -> tuple[str, int]:
     """The text with personal data replaced, and the number of replacements."""
-    found = 0
+    plain = text if text.isascii() else text.translate(DIGITS)
+    parts: list[str] = []
+    at = found = 0
 
-    def number(m: re.Match) -> str:
-        nonlocal found
-        new = REPLACE[m.lastgroup](m[0], key) if m.lastgroup else None
-        found += new is not None
-        return m[0] if new is None else new
+    def put(start: int, end: int, new: str | None) -> None:
+        nonlocal at, found
+        if new is not None:
+            parts.extend([text[at:start], _as_written(new, text[start:end])])
+            at, found = end, found + 1
 
-    def email(m: re.Match) -> str:
-        nonlocal found
-        found += 1
-        return _email(m[0], key)
+    def numbers(start: int, end: int) -> None:
+        for m in NUMBERS.finditer(plain[start:end]):
+            put(start + m.start(), start + m.end(), REPLACE[m.lastgroup](m[0], key))
 
     # Numbers are replaced between addresses, so no pseudonym is read again.
-    if "@" not in text:
-        return NUMBERS.sub(number, text), found
-    parts, at = [], 0
-    for m in EMAIL.finditer(text):
-        parts += [NUMBERS.sub(number, text[at : m.start()]), email(m)]
-        at = m.end()
-    return "".join([*parts, NUMBERS.sub(number, text[at:])]), found
+    after = 0
+    for m in EMAIL.finditer(plain) if "@" in plain else ():
+        numbers(after, m.start())
+        put(m.start(), m.end(), _email(m[0], key))
+        after = m.end()
+    numbers(after, len(plain))
+    return "".join([*parts, text[at:]]), found
 
 
 def pseudonymize(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,8 +201,9 @@ def pseudonymize(docs: DataFrame, secret: str, key: str = "doc_id", text: str =
 
     Covers e-mail addresses, phone numbers, card numbers with a valid check
     digit (the pseudonym has one too), social security numbers, valid IPv4
-    addresses and calendar dates, and hexadecimal secrets. Everything else
-    stays as it is. `secret` keys the permutation: the same secret links values
+    addresses and calendar dates, and hexadecimal secrets, in digits of any
+    script. Phone numbers keep their country's code. Everything else stays as it
+    is. `secret` keys the permutation: the same secret links values
     across tables and runs. A null text stays null with 0 replacements. Rows
     are handled one by one where they are read, without a shuffle.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ from clickmart.llm import (
 
 SHARD_BYTES = 16 << 20
 MODEL_TOKENS = 1024
-PSEUDONYM_SECRET = "training-corpus"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,8 +68,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymize(_table(spark, folder, "documents"), PSEUDONYM_SECRET)
+    """Every document with its personal data replaced by linked pseudonyms.
+
+    The environment variable PSEUDONYM_SECRET has to hold the secret: whoever knows it
+    can turn pseudonyms back."""
+    return pseudonyms.pseudonymize(_table(spark, folder, "documents"), os.environ["PSEUDONYM_SECRET"])
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
