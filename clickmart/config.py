@@ -118,3 +118,6 @@ GENDER_BLANKING_COLLECTION = "False"
 # Relative standard deviation asked of approximate distinct counts; 2% keeps
 # the estimate well inside a 5% error bound.
 APPROX_RSD = 0.01
+
+# Buyers are predicted for the week from here on (2019-11-24 UTC).
+PREDICTION_START = 1574553600

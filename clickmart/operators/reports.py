@@ -274,7 +274,7 @@ def store_currency_mix(stg_sales_order: DataFrame, fx: DataFrame) -> DataFrame:
     )
 
 
-def _browse_rows(events: DataFrame) -> DataFrame:
+def browse_rows(events: DataFrame) -> DataFrame:
     """Product-event rows with the product id chosen by the crawl list's rule
     (no url needed)."""
     kind = F.col("collection")
@@ -290,7 +290,7 @@ def _browse_rows(events: DataFrame) -> DataFrame:
 
 def product_interest_vs_sales(events: DataFrame, stg_sales_order: DataFrame) -> DataFrame:
     interest = (
-        _browse_rows(events)
+        browse_rows(events)
         .select(ids.digits_only_to_long(F.col("pid")).alias("product_id"), "device_id")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
@@ -318,7 +318,7 @@ def crawl_coverage(events: DataFrame, worklist: DataFrame, crawled: DataFrame) -
         F.count(F.lit(1)).alias("listed"), F.count_if(F.col("crawled").isNotNull()).alias("crawled")
     )
     browse = (
-        _browse_rows(events)
+        browse_rows(events)
         .where(F.col("pid").isNotNull() & (F.col("pid") != ""))
         .groupBy(F.col("pid").alias("product_id"))
         .agg(F.count(F.lit(1)).alias("n"))

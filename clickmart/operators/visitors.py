@@ -200,3 +200,51 @@ def option_choices_vs_sales(events: DataFrame) -> DataFrame:
     counts = ("choices", "devices", "units", "orders")
     both = chosen.unionByName(bought).groupBy(*pair)
     return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+
+
+def search_term_results(events: DataFrame, within: int = SESSION_GAP) -> DataFrame:
+    """What each search term led to: its searches and their devices, the searches after
+    which a product was viewed, put in the cart or bought, and those with none of these.
+
+    An event follows its device's last search before it, if that is at most `within`
+    seconds old. Terms are compared in lower case with single spaces. Searches without a
+    device or time are counted, and nothing follows them."""
+    steps = dict(zip(("viewed", "added", "bought"), STEPS.values(), strict=True))
+    term = F.trim(F.regexp_replace(F.lower("key_search"), r"(?U)\s+", " "))
+    rows = (
+        events.select("_id", "device_id", "time_stamp", "collection", term.alias("term"))
+        .where((F.col("term") != "") | F.col("collection").isin(*steps.values()))
+        .dropDuplicates(["_id"])
+    )
+    search = F.coalesce(F.col("term") != "", F.lit(False))
+    # First within each second, then over one row per device and second.
+    second = Window.partitionBy("device_id", "time_stamp").orderBy("_id")
+    timed = rows.where(F.col("device_id").isNotNull() & F.col("time_stamp").isNotNull())
+    seconds = (
+        timed.withColumn("same", F.max(F.when(search, F.col("_id"))).over(second))
+        .groupBy("device_id", "time_stamp")
+        .agg(
+            F.max("same").alias("last"),
+            F.collect_set(F.when(~search & F.col("same").isNotNull(), F.struct(F.col("same").alias("search"), "collection"))).alias("inside"),
+            F.collect_set(F.when(~search & F.col("same").isNull(), F.col("collection"))).alias("outside"),
+        )
+    )
+    earlier = Window.partitionBy("device_id").orderBy("time_stamp").rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.when(F.col("last").isNotNull(), F.struct("time_stamp", F.col("last").alias("search")))
+    followed = seconds.withColumn("before", F.last(opened, ignorenulls=True).over(earlier))
+    led = followed.select(F.inline("inside")).union(
+        followed.where(F.col("time_stamp") - F.col("before.time_stamp") <= within)
+        .select("before.search", F.explode("outside"))
+    )
+    results = led.groupBy("search").agg(*[F.max(_is(t)).alias(name) for name, t in steps.items()])
+    searches = rows.where(search).select(F.col("_id").alias("search"), "device_id", "term")
+    return (
+        searches.join(results, "search", "left")
+        .groupBy("term")
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.count_distinct("device_id").alias("devices"),
+            *[F.count_if(F.col(name)).alias(name) for name in steps],
+            F.count_if(~F.coalesce(F.greatest(*steps), F.lit(False))).alias("dead_ends"),
+        )
+    )

@@ -22,9 +22,11 @@ from clickmart.operators import (
     exports,
     geo,
     history,
+    identities,
     incremental,
     profiling,
     quality,
+    recommendations,
     reports,
     routing,
     visitors,
@@ -270,6 +272,22 @@ def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot(versions, table, new_run_dir(spark, "snapshot_customers"))
 
 
+def search_term_results(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.search_term_results(tables.shop_events(spark, root))
+
+
+def link_visitor_identities(spark: SparkSession, root: str) -> DataFrame:
+    return identities.link_visitor_identities(tables.shop_events(spark, root))
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.related_products(tables.shop_events(spark, root))
+
+
+def predict_buyers(spark: SparkSession, root: str, start: int = config.PREDICTION_START) -> DataFrame:
+    return recommendations.predict_buyers(tables.shop_events(spark, root), start)
+
+
 # Enrichment ----------------------------------------------------------------
 
 def _publish_work_list(wh: Warehouse, out: str) -> DataFrame:
@@ -426,9 +444,11 @@ def load_fx_seed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_events_by_type_day(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "events_by_type_day")
-    written = lake.write_events_by_type_day(tables.shop_events(spark, root), out)
-    return lake.partition_counts(written)
+    """Replaces the event table partitioned by type and UTC day; returns each partition's rows."""
+    place = lasting_dir(spark, root, "tables/events_by_type_day")
+    table = VersionedTable(spark, place, partitions=lake.TYPE_AND_DAY)
+    written = table.commit(lake.by_type_and_day(tables.shop_events(spark, root)))
+    return lake.partition_counts(lake.read_by_type_and_day(written))
 
 
 def event_doc_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -523,6 +543,12 @@ def stream_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_fact_incremental(spark, root, lasting_dir(spark, root, "stream_fact_incremental"))
 
 
+def stream_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    from clickmart.streaming import jobs as streams
+
+    return streams.stream_abandoned_carts(spark, root, lasting_dir(spark, root, "stream_abandoned_carts"))
+
+
 def refresh_from_raw_docs(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.plans import refresh
 

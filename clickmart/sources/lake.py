@@ -8,35 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions import dates
+from clickmart.session import new_run_dir
 
 
-def write_events_by_type_day(events: DataFrame, out: str, files_per_partition: int = 4) -> DataFrame:
-    """Writes events once per _id, partitioned by collection and UTC day.
+# Lets Spark delete a query's shuffle files as soon as the query has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+TYPE_AND_DAY = ("collection", "event_date")
 
-    One shuffle does both jobs: rows are spread on (collection, day, a hash
-    of _id into files_per_partition slots), so copies of an event meet in one
-    task and are dropped there, and a busy day of one type is written by
-    several tasks instead of one. The write replaces earlier output, so a
-    rerun on the same input writes the same rows. Returns the written table
-    read back.
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes `df` to a fresh folder of the shared work folder and reads it back.
+
+    This cuts lineage in a way that survives lost executors, keeps costly steps
+    from running twice, and lets the planner see real sizes. The step's shuffle
+    files are not needed after it and go at once.
     """
-    slot = F.pmod(F.xxhash64(F.col("_id")), F.lit(files_per_partition))
-    dated = events.withColumn("event_date", dates.utc_date(F.col("time_stamp"))).withColumn("_slot", slot)
-    deduped = (
-        dated.repartition("collection", "event_date", "_slot")
-        .dropDuplicates(["collection", "event_date", "_slot", "_id"])
-        .drop("_slot")
-    )
-    (
-        deduped.write.mode("overwrite")
-        .partitionBy("collection", "event_date")
-        .parquet(out)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def by_type_and_day(events: DataFrame) -> DataFrame:
+    """Each event once, laid out for a table partitioned by type and UTC day.
+
+    Rows of a partition meet in few tasks; a busy day of one type is shared out. A
+    folder can't be named '', so that type is written as '=', and a type that starts
+    with '=' gets another one before it."""
+    kind = F.col("collection")
+    named = F.when((kind == "") | kind.startswith("="), F.concat(F.lit("="), kind)).otherwise(kind)
+    return (
+        events.dropDuplicates(["_id"])
+        .withColumn("event_date", dates.utc_date(F.col("time_stamp")))
+        .withColumn("collection", named)
+        .hint("rebalance", *TYPE_AND_DAY)
     )
-    return events.sparkSession.read.parquet(out)
 
 
-def partition_counts(written: DataFrame) -> DataFrame:
-    return written.groupBy("collection", "event_date").agg(F.count_distinct("_id").alias("rows"))
+def read_by_type_and_day(written: DataFrame) -> DataFrame:
+    """The events of such a table with their own types; filters on type and day still prune files."""
+    kind = F.col("collection")
+    return written.withColumn("collection", F.when(kind.startswith("="), F.substr(kind, F.lit(2))).otherwise(kind))
+
+
+def partition_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy(*TYPE_AND_DAY).agg(F.count_distinct("_id").alias("rows"))
 
 
 def write_headed_csv(df: DataFrame, out: str) -> None:

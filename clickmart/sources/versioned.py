@@ -41,16 +41,18 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str = "SK_Fact_Sales"
 
 
 class VersionedTable:
-    """The table under the folder `root`, in `buckets` buckets by `key` if it has one.
+    """The table under the folder `root`, in `buckets` buckets by `key` if it has one,
+    else partitioned by the columns `partitions` if there are any.
 
     `rows_written` is how many rows the last write of this object put into files,
     counted while they were written."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = 32, partitions: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self.partitions = partitions
         self.rows_written = 0
 
     def parts(self) -> list[Row]:
@@ -101,7 +103,10 @@ class VersionedTable:
     def _rows(self, version: list[Row], parts: list[Row]) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(version[0].schema))
         paths = [p.path for p in parts if p.path]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.select(*schema.names) if self.partitions else rows  # partition columns are read last
 
     def _switch(self, kept: list[Row], df: DataFrame, buckets: int) -> DataFrame:
         """Writes `df` to new files and makes these and the kept parts the current version."""
@@ -117,7 +122,7 @@ class VersionedTable:
             found = [] if written is None else written.select("_bucket").distinct().collect()
             new = [(b, f"{path}/_bucket={b}") for (b,) in found]
         else:
-            df.observe(counted, rows).write.parquet(path)
+            df.observe(counted, rows).write.partitionBy(*self.partitions).parquet(path)
             new = [(None, path)]
         self.rows_written = counted.get["rows"]
         parts = [(p.bucket, p.path) for p in kept if p.path] + new

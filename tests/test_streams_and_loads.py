@@ -29,6 +29,14 @@ def test_lines_of_a_file_in_several_part_files_load_once(spark, tmp_path):
     assert got == {"lake/summary_1.json": 7, "lake/summary_2.json": 0}
 
 
+def test_files_that_route_nowhere_don_t_stop_later_ones(spark, tmp_path):
+    table, out = f"{tmp_path}/event_docs.parquet", f"{tmp_path}/out"
+    for name in ("notes.txt", "lake/summary_1.json", "lake/summary_1.json"):
+        _lines(spark, [(name, 1, "{}")]).coalesce(1).write.mode("append").parquet(table)
+        got = streams.ingest_files_on_arrival(spark, str(tmp_path), out).collect()
+    assert [(r.file_name, r.rows_loaded) for r in got] == [("lake/summary_1.json", 1)]
+
+
 def test_first_incremental_run_keeps_lines_without_local_time(spark, tmp_path):
     rows = [("a", None), ("b", dt.datetime(2019, 11, 1))]
     lines = spark.createDataFrame(rows, "SK_Fact_Sales string, local_time timestamp_ntz")
