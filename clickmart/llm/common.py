@@ -9,29 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.session import new_run_dir
-
-
-# Lets Spark delete a query's shuffle files as soon as the query has ended.
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes `df` to a fresh folder of the shared work folder and reads it back.
-
-    This cuts lineage in a way that survives lost executors, keeps costly steps
-    from running twice, and lets the planner see real sizes. The step's shuffle
-    files are not needed after it and go at once.
-    """
-    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
-    before = spark.conf.get(CLEAN_UP, "false")
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def held_out(key: str, folds: int) -> Column:
     """True for rows kept out of learning: CRC-32 of the key's text divisible by `folds`."""

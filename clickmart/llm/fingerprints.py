@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import stored
-from clickmart.llm.components import smallest_reachable
+from clickmart.operators.identities import smallest_reachable
+from clickmart.sources.lake import stored
+
 
 SEED = 42
 CHUNK = 1 << 16

@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import held_out, stored, summed
+from clickmart.llm.common import held_out, summed
 from clickmart.llm.recurrent import Network, Shape
+from clickmart.sources.lake import stored
 
 END = b"\n"
 SMOOTH = 0.1
@@ -31,7 +32,7 @@ FREQUENT = 1_000_000
 FLUSH = 300_000
 # The network reads a small corpus up to four times, until it has seen this many tokens.
 LEAST_TOKENS = 1_200_000
-REPLICA_TOKENS = 1_000_000
+REPLICA_TOKENS = 4_000_000
 ROUNDS = 2
 
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import held_out, stored, summed
+from clickmart.llm.common import held_out, summed
+from clickmart.sources.lake import stored
 
 FEATURES = 256
 RIDGE = 1e-3

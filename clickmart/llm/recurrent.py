@@ -7,7 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW = 24
-STREAMS = 32
+STREAMS = 128
+# Fewer streams where texts are short of these many updates.
+UPDATES = 600
+TINY = 1e-20
 ROWS = 1 << 15
 
 
@@ -154,7 +157,7 @@ class Network:
         rng, n = np.random.default_rng(seed), self.shape.hidden
         mean, square, step = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
         total = passes * sum(map(len, texts))
-        streams = max(1, min(STREAMS, total // (20 * WINDOW)))
+        streams = max(1, min(STREAMS, total // (UPDATES * WINDOW)))
         for _ in range(passes):
             lanes: list[list[np.ndarray]] = [[] for _ in range(streams)]
             filled = np.zeros(streams, int)
@@ -178,8 +181,9 @@ class Network:
                 h = self._window(part, new, h, grads)
                 g = grads.flat / max(1, (part >= 0).sum())
                 g *= min(1, 1 / (np.linalg.norm(g) + 1e-9))
+                g += TINY  # keeps the averages of unseen symbols out of the slow range next to zero
                 mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
+                square += 0.01 * (g * g + TINY - square)
                 done = step * WINDOW * streams / max(total, 1)
                 speed = rate * max(0.05, 1 - done)
                 self.flat += speed * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -197,17 +201,23 @@ class Network:
         back = np.zeros_like(flat)
         back[real] = self.log_chance(flat[real], symbols.T.ravel()[real], grads)[1]
         back = back.reshape(steps, len(symbols), n)
-        d, slopes = np.zeros_like(h), []
+        d = np.zeros_like(h)
+        slopes, inner_slopes = np.empty((2, steps, len(symbols), 3 * n), np.float32)
         for t in reversed(range(steps)):
             seen, before, inner, keep, reset, new = kept[t]
             d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate(
-                [d * (before - new) * keep * (1 - keep), d_new * inner * reset * (1 - reset)], axis=1
-            )
-            d_state = np.concatenate([d_gates, d_new * reset], axis=1)
-            slopes.append(np.concatenate([d_gates, d_new], axis=1))
-            grads.state += before.T @ d_state
-            d = d * keep + d_state @ self.state.T + back[t]
-            d = np.where(fresh[:, t, None], np.float32(0), d)
-        np.add.at(grads.inputs, np.concatenate([k[0] for k in reversed(kept)]), np.concatenate(slopes))
+            slopes[t, :, :n] = d * (before - new) * keep * (1 - keep)
+            slopes[t, :, n : 2 * n] = d_new * inner * reset * (1 - reset)
+            slopes[t, :, 2 * n :] = d_new
+            inner_slopes[t, :, : 2 * n] = slopes[t, :, : 2 * n]
+            inner_slopes[t, :, 2 * n :] = d_new * reset
+            d = d * keep + inner_slopes[t] @ self.state.T + back[t]
+            d[fresh[:, t]] = 0
+        grads.state += flat.T @ inner_slopes.reshape(-1, 3 * n)
+        # Slopes of equal symbols lie side by side, so each symbol's row is added up once.
+        seen = np.concatenate([k[0] for k in kept])
+        order = np.argsort(seen, kind="stable")
+        seen = seen[order]
+        first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+        grads.inputs[seen[first]] += np.add.reduceat(slopes.reshape(-1, 3 * n)[order], first)
         return h

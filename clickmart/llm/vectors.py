@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import stored
-from clickmart.llm.components import smallest_reachable
+from clickmart.operators.identities import smallest_reachable
+from clickmart.sources.lake import stored
+
 
 LINES = 32
 MISS = 1e-4
