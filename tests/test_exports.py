@@ -25,6 +25,18 @@ def test_shards_hold_a_fixed_number_of_rows(spark, tmp_path):
     assert not list((tmp_path / "dataset_export/summary").glob("[!._]*"))
 
 
+def test_numbering_and_sharding_sort_no_rows(spark, tmp_path):
+    spark.range(50, numPartitions=3).write.parquet(f"{tmp_path}/rows")
+    rows = lake.numbered(spark, f"{tmp_path}/rows")
+    assert sorted(r.n for r in rows.collect()) == list(range(50))
+    assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
+    before = spark.conf.get(lake.WRITERS)
+    # More shards than a task writes side by side.
+    got = lake.write_jsonl_shards(spark.range(450), f"{tmp_path}/out", f"{tmp_path}/work", rows_per_file=1)
+    assert sorted(map(tuple, got.collect())) == [(f"summary_{i:05d}.jsonl", 1) for i in range(450)]
+    assert spark.conf.get(lake.WRITERS) == before
+
+
 SCHEMA = "file_name string, line_no bigint, _id string, price string, tags array<string>"
 FILES = [
     ("x/Summary_1.jsonl", 1, "a", "1", ["t"]),
