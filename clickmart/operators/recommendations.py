@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +16,12 @@ from clickmart.sources.lake import stored
 WEEK = 7 * 86400
 WEEKS_LEARNED = 3
 PENALTY = 1e-4
+# So many pairs of products are counted or ranked in one task, whatever their number in all.
+PAIRS_PER_TASK = 1 << 21
+
+
+def _tasks(pairs: int | None) -> int:
+    return max(1, math.ceil((pairs or 0) / PAIRS_PER_TASK))
 
 
 def related_products(events: DataFrame, most: int = 10) -> DataFrame:
@@ -24,7 +32,8 @@ def related_products(events: DataFrame, most: int = 10) -> DataFrame:
 
     Visitors who saw the same products are merged and counted before products are
     paired, and those who saw one product pair nothing. So the work grows with the
-    different selections, each no longer than the catalogue, and not with the visitors."""
+    different selections, each no longer than the catalogue, and not with the visitors.
+    More pairs make more tasks, not larger ones; a long selection is shared out, too."""
     seen = browse_rows(events).where((F.col("pid") != "") & F.col("device_id").isNotNull()).distinct()
     selections = stored(
         seen.groupBy("device_id").agg(F.array_sort(F.collect_set("pid")).alias("pids"))
@@ -34,16 +43,20 @@ def related_products(events: DataFrame, most: int = 10) -> DataFrame:
     members = selections.select("selection", "visitors", F.explode("pids").alias("pid"))
     sizes = members.groupBy("pid").agg(F.sum("visitors").alias("size"))
     several = selections.where(F.size("pids") > 1)
-    one = several.select("selection", "visitors", F.explode("pids").alias("a"))
-    other = several.select("selection", F.explode("pids").alias("b"))
+    n = F.size("pids").cast("bigint")
+    step = F.greatest(F.lit(1), F.floor(PAIRS_PER_TASK / n)).cast("int")
+    shares = several.select("*", step.alias("step"), F.explode(F.sequence(F.lit(1), F.size("pids"), step)).alias("start"))
+    dealt = shares.repartition(_tasks(several.agg(F.sum(n * n)).first()[0]), "selection", "start")
+    one = dealt.select("visitors", "pids", F.explode(F.slice("pids", F.col("start"), F.col("step"))).alias("a"))
     pairs = stored(
-        one.join(other, "selection").where("a < b").groupBy("a", "b").agg(F.sum("visitors").alias("shared_visitors")),
+        one.select("visitors", "a", F.explode("pids").alias("b")).where("a < b").groupBy("a", "b").agg(F.sum("visitors").alias("shared_visitors")),
         "related_products",
     )
     both = pairs.union(pairs.select("b", "a", "shared_visitors"))
     rated = (
         both.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
         .withColumn("similarity", F.col("shared_visitors") / (F.col("size_a") + F.col("size_b") - F.col("shared_visitors")))
+        .repartition(_tasks(2 * pairs.count()), "a")
     )
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), F.desc("shared_visitors"), "b")
     return rated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(

@@ -98,6 +98,18 @@ def test_related_products_share_visitors(make):
     ]
 
 
+def test_long_selections_are_shared_out(make, monkeypatch):
+    events = make(*[
+        {"_id": f"{d}.{p}", "collection": "view_product_detail", "device_id": f"d{d}", "product_id": f"p{p}"}
+        for d in range(1, 6) for p in range(0, 30, d)
+    ])
+    whole = sorted(map(tuple, recommendations.related_products(events).collect()))
+    monkeypatch.setattr(recommendations, "PAIRS_PER_TASK", 100)
+    shared = recommendations.related_products(events)
+    assert sorted(map(tuple, shared.collect())) == whole and len(whole) == 300
+    assert "hashpartitioning(a#" in (plan := shared._jdf.queryExecution().executedPlan().toString()) and ", 9), REPARTITION_BY_NUM" in plan
+
+
 def test_buyers_outscore_others_and_later_events_change_nothing(spark):
     start, week = 10_000_000, recommendations.WEEK
     # Every third device puts things in its cart each week and buys in most weeks; others only look.
