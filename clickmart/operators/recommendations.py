related_products: leave out pairs that can't be listed before ranking

Symptom: related_products shuffled 163 MB for 35 MB of shop events.
Evidence: Spark's event log put 97 MB of it, 6.03 million rows, in the last shuffle: every pair of products went to the ranking, of which ten per product are kept.
Fix: Each pair is rated once, and a lower bound for each product's tenth best partner drops the pairs below it before they are moved. Results are the same, ties included.
Effect: at 1 GB of input CPU 836 -> 629 s, shuffle 3.48 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.95 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 407 MB; at 6 GB of input CPU 3754 -> 2576 s, shuffle 23.16 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 9.67 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 708 -> 510 s, shuffle 2.82 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 340 MB.

@@ -41,25 +41,31 @@ def related_products(events: DataFrame, most: int = 10) -> DataFrame:
         "related_products",
     )
     members = selections.select("selection", "visitors", F.explode("pids").alias("pid"))
-    sizes = members.groupBy("pid").agg(F.sum("visitors").alias("size"))
+    sizes = stored(members.groupBy("pid").agg(F.sum("visitors").alias("size")), "related_products")
     several = selections.where(F.size("pids") > 1)
     n = F.size("pids").cast("bigint")
     step = F.greatest(F.lit(1), F.floor(PAIRS_PER_TASK / n)).cast("int")
     shares = several.select("*", step.alias("step"), F.explode(F.sequence(F.lit(1), F.size("pids"), step)).alias("start"))
     dealt = shares.repartition(_tasks(several.agg(F.sum(n * n)).first()[0]), "selection", "start")
     one = dealt.select("visitors", "pids", F.explode(F.slice("pids", F.col("start"), F.col("step"))).alias("a"))
+    counted = one.select("visitors", "a", F.explode("pids").alias("b")).where("a < b").groupBy("a", "b").agg(F.sum("visitors").alias("shared_visitors"))
+    similarity = F.col("shared_visitors") / (F.col("size_a") + F.col("size_b") - F.col("shared_visitors"))
     pairs = stored(
-        one.select("visitors", "a", F.explode("pids").alias("b")).where("a < b").groupBy("a", "b").agg(F.sum("visitors").alias("shared_visitors")),
+        counted.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+        .select("a", "b", "shared_visitors", similarity.alias("similarity")),
         "related_products",
     )
-    both = pairs.union(pairs.select("b", "a", "shared_visitors"))
-    rated = (
-        both.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-        .withColumn("similarity", F.col("shared_visitors") / (F.col("size_a") + F.col("size_b") - F.col("shared_visitors")))
-        .repartition(_tasks(2 * pairs.count()), "a")
-    )
+    rated = pairs.union(pairs.select("b", "a", "shared_visitors", "similarity"))
+    # A product's partners fall into `most` parts. If none is empty, at least `most` partners reach the
+    # lowest of the parts' best similarities; those below it can't be listed and are not moved.
+    part = F.pmod(F.xxhash64("b"), F.lit(max(most, 1)))
+    tops = rated.groupBy("a", part.alias("part")).agg(F.max("similarity").alias("top"))
+    lowest = tops.groupBy("a").agg(F.min("top").alias("lowest"), F.count(F.lit(1)).alias("parts"))
+    lowest = stored(lowest.where(F.col("parts") >= most).drop("parts"), "related_products")
+    near = rated.join(lowest, "a", "left").where(F.col("lowest").isNull() | (F.col("similarity") >= F.col("lowest")))
+    near = near.drop("lowest").repartition(_tasks(2 * pairs.count()), "a")
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), F.desc("shared_visitors"), "b")
-    return rated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
+    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
         F.col("a").alias("product_id"), "rank", F.col("b").alias("related_product_id"), "shared_visitors", "similarity"
     )
 

@@ -110,6 +110,26 @@ def test_long_selections_are_shared_out(make, monkeypatch):
     assert "hashpartitioning(a#" in (plan := shared._jdf.queryExecution().executedPlan().toString()) and ", 9), REPARTITION_BY_NUM" in plan
 
 
+def test_pairs_that_cannot_be_listed_are_left_out_before_ranking(make):
+    rng, most = random.Random(5), 3
+    seen = {f"d{d}": {f"p{int(rng.paretovariate(0.6)) % 25}" for _ in range(rng.randrange(1, 9))} for d in range(80)} | {"e": {"x", "y"}}
+    views = [(d, p) for d, ps in seen.items() for p in ps]
+    odd = [(None, "p1"), ("d1", None), ("d2", ""), *views[:40]]
+    events = make(*[
+        {"_id": str(i), "collection": "view_product_detail", "device_id": d, "product_id": p} for i, (d, p) in enumerate(views + odd)
+    ])
+    visitors = {p: {d for d, ps in seen.items() if p in ps} for _, p in views}
+    want = []
+    for a, mine in visitors.items():
+        shared = [(len(mine & other), len(mine | other), b) for b, other in visitors.items() if b != a and mine & other]
+        ranked = sorted(shared, key=lambda s: (-s[0] / s[1], -s[0], s[2]))[:most]
+        want += [(a, rank, b, both, both / either) for rank, (both, either, b) in enumerate(ranked, 1)]
+    got = recommendations.related_products(events, most)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    moved = got._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1]
+    assert "(similarity#" in moved and ">= lowest#" in moved
+
+
 def test_buyers_outscore_others_and_later_events_change_nothing(spark):
     start, week = 10_000_000, recommendations.WEEK
     # Every third device puts things in its cart each week and buys in most weeks; others only look.
